@@ -55,3 +55,9 @@ def sorted_distinct(arr: Column) -> Column:
 def non_null_tags(arr: Column) -> Column:
     """Distinct non-NULL elements, in first-occurrence order."""
     return F.array_distinct(F.filter(arr, lambda x: x.isNotNull()))
+
+
+def array_len(arr: Column | str) -> Column:
+    """Number of elements; NULL arrays count 0 whatever the session's ANSI setting."""
+    col = F.col(arr) if isinstance(arr, str) else arr
+    return F.when(col.isNull(), F.lit(0)).otherwise(F.size(col))
