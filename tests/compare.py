@@ -19,7 +19,7 @@ def norm(v):
     if isinstance(v, dict):
         return ("map", tuple(sorted((norm(k), norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return ("map", tuple(sorted((k, norm(x)) for k, x in v.asDict().items())))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
