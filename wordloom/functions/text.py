@@ -6,24 +6,29 @@ pandas UDF: one vectorised call per batch of rows, never per row.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-def _nfc_strip(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip()
+def _make_nfc_strip():
+    # Built inside a function so the UDF is shipped by value and executors
+    # need nothing but the standard library to run it.
+    import unicodedata
+
+    def one(value):
+        return unicodedata.normalize("NFC", value).strip()
+
+    @pandas_udf("string")
+    def nfc_strip(values: pd.Series) -> pd.Series:
+        """Unicode NFC form with leading and trailing white space removed; NULL stays NULL."""
+        return values.map(one, na_action="ignore")
+
+    return nfc_strip
 
 
-@pandas_udf("string")
-def nfc_strip(values: pd.Series) -> pd.Series:
-    """Unicode NFC form with leading and trailing white space removed; NULL stays NULL."""
-    return values.map(_nfc_strip, na_action="ignore")
+nfc_strip = _make_nfc_strip()
 
 
 def normalized(col: Column | str) -> Column:

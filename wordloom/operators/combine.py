@@ -47,3 +47,25 @@ def natural_outer_merge(dfs: Sequence[DataFrame]) -> DataFrame:
     if not dfs:
         raise ValueError("nothing to merge")
     return reduce(merge, dfs)
+
+
+def union_stages(spark, paths: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """UNION ALL of stage folders read one by one, so each keeps its own schema.
+
+    Columns are matched by name, and a column missing from a stage is NULL in
+    its rows. ``columns`` fixes the output column order.
+    """
+    if not paths:
+        raise ValueError("no stages to combine")
+    combined = union_all(*[spark.read.parquet(p) for p in paths])
+    return combined.select(*columns) if columns is not None else combined
+
+
+def publish_union(spark, paths: Sequence[str], out: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Write the union of stage folders as one table at ``out``, outside any per-language tree.
+
+    Keeping the union outside the ``lang=`` folders means a later scan of the
+    stage never sees its rows twice. Returns the written table.
+    """
+    union_stages(spark, paths, columns).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -95,3 +95,26 @@ def json_store_insert(spark: SparkSession, entries: DataFrame, store: str,
         registry = registry.join(spark.read.parquet(registry_path), ["language", "column_name"], "left_anti")
     registry.write.mode("append").parquet(registry_path)
     return inserted.select(*as_json.columns)
+
+
+def columns_from_registry(df: DataFrame, registry: DataFrame, columns: Sequence[str] = NESTED_COLUMNS) -> DataFrame:
+    """Parse JSON-text columns with the types recorded in a schema registry.
+
+    The registry (``language, column_name, json_schema``) is small: one row per
+    language and column; its size is checked before it is read into the plan.
+    All languages present must record the same type for a column, since one
+    column has one type; otherwise parse languages separately.
+    """
+    from wordloom.sources.vocab import collect_bounded
+
+    rows = collect_bounded(registry.select("column_name", "json_schema").distinct(), what="schema registry")
+    schemas: dict[str, set[str]] = {}
+    for r in rows:
+        schemas.setdefault(r["column_name"], set()).add(r["json_schema"])
+    chosen = {}
+    for c in columns:
+        found = schemas.get(c, set())
+        if len(found) != 1:
+            raise ValueError(f"column {c} has {len(found)} recorded types; parse languages separately")
+        chosen[c] = next(iter(found))
+    return columns_from_json(df, chosen)

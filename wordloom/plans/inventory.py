@@ -250,3 +250,46 @@ SELECT coalesce(f.lang, s.lang) AS lang, coalesce(f.pos, s.pos) AS pos, coalesce
        f.tag IS NOT NULL AS in_forms, s.tag IS NOT NULL AS in_senses
 FROM f FULL OUTER JOIN s ON f.lang = s.lang AND f.pos = s.pos AND f.tag = s.tag
 """
+
+
+def suggest_tag_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Suggest a category for each form tag the taxonomy lacks, from the tags it co-occurs with.
+
+    For every form carrying an unknown tag, each category covered by the
+    form's known tags gets one vote. A tag's suggestion is the category with
+    the most votes (ties: taxonomy order); ``confidence`` is its votes over
+    the forms carrying the tag. Tags that never meet a known tag get no
+    suggestion. Votes are counted per form inside the entry rows and then
+    aggregated, so no form list is ever gathered in one place.
+    """
+    from pyspark.sql import Window
+
+    from wordloom.functions.arrays import string_array
+    from wordloom.operators.taxonomy import all_tags, load_taxonomy
+
+    taxonomy = load_taxonomy(read_tag_categories(spark, root))
+    known = string_array(all_tags(taxonomy))
+    cats = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(n).alias("name"), string_array(t).alias("tags"))
+                     for i, (n, t) in enumerate(taxonomy)]) if taxonomy else None
+    per_form = read_entries(spark, root).select(F.explode(F.col("forms")["tags"]).alias("tags"))
+    tags = inv.non_null_tags(F.col("tags"))
+    unknown = F.filter(tags, lambda t: ~F.array_contains(known, t))
+    forms = per_form.select(unknown.alias("unknown"), (
+        F.transform(F.filter(cats, lambda c: F.arrays_overlap(tags, c["tags"])), lambda c: F.struct(c["idx"], c["name"]))
+        if cats is not None else F.array().cast("array<struct<idx:int,name:string>>")
+    ).alias("cats")).where(F.size("unknown") > 0)
+    carriers = forms.select(F.explode("unknown").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n_forms"))
+    votes = (
+        forms.select(F.explode("unknown").alias("tag"), "cats")
+        .select("tag", F.explode("cats").alias("c"))
+        .groupBy("tag", F.col("c.idx").alias("idx"), F.col("c.name").alias("category"))
+        .agg(F.count(F.lit(1)).alias("votes"))
+    )
+    w = Window.partitionBy("tag").orderBy(F.col("votes").desc(), F.col("idx").asc())
+    best = votes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    out = carriers.join(best, "tag", "left")
+    return out.select(
+        "tag", F.col("category").alias("suggested_category"),
+        F.coalesce("votes", F.lit(0)).cast("bigint").alias("votes"), "n_forms",
+        (F.coalesce("votes", F.lit(0)) / F.col("n_forms")).alias("confidence"),
+    )
