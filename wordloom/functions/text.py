@@ -6,6 +6,8 @@ pandas UDF: one vectorised call per batch of rows, never per row.
 
 from __future__ import annotations
 
+import functools
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,9 +30,12 @@ def _make_nfc_strip():
     return nfc_strip
 
 
-nfc_strip = _make_nfc_strip()
+@functools.cache
+def nfc_strip_udf():
+    """The NFC-and-strip pandas UDF, created once a session exists."""
+    return _make_nfc_strip()
 
 
 def normalized(col: Column | str) -> Column:
-    """:func:`nfc_strip` of a column."""
-    return nfc_strip(F.col(col) if isinstance(col, str) else col)
+    """Unicode NFC form with outer white space removed; NULL stays NULL."""
+    return nfc_strip_udf()(F.col(col) if isinstance(col, str) else col)
