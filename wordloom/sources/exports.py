@@ -77,6 +77,10 @@ def write_single_file(
         raise FileExistsError(f"{path} already exists")
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not move {parts[0]} to {path}")
+    # A local checksum file follows the part it belongs to; it was made by this write.
+    crc = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.crc")
+    if fs.exists(crc):
+        fs.delete(crc, False)
     fs.delete(stage_dir, True)
     return path
 
