@@ -51,8 +51,12 @@ def in_scope(rule: Column, lang: Column, pos: Column) -> Column:
 
 
 def carries_all(required: Column, tags: Column) -> Column:
-    """Every required tag is among ``tags`` (exact); ``[]`` required matches NULL tags too."""
-    return F.size(F.array_except(required, F.coalesce(tags, F.array().cast("array<string>")))) == 0
+    """Every required tag is among ``tags`` (exact); ``[]`` required matches NULL tags too.
+
+    Short linear scans: rule and tag lists hold a handful of elements, so this
+    beats building hash sets per pair.
+    """
+    return F.forall(required, lambda t: F.coalesce(F.array_contains(tags, t), F.lit(False)))
 
 
 def matching_rules(rules: Column, lang: Column, pos: Column, form: Column, tags: Column) -> Column:

@@ -28,8 +28,8 @@ def merge_snapshot(stored: DataFrame, incoming: DataFrame, as_of: datetime.datet
     Fresh ids are ``max(stored id) + 1 + rank`` of the key's hash among all
     incoming keys: unique, and the same for the same inputs.
     """
-    top = stored.agg(F.max("entry_id")).first()[0]
-    base = (top if top is not None else -1) + 1
+    # A scalar subquery: evaluated once inside the plan, no round trip through Python.
+    base = F.coalesce(stored.select(F.max("entry_id")).scalar(), F.lit(-1)) + 1
     keyed = incoming.select(*NATURAL_KEY, *CONTENT_COLUMNS).withColumn(
         "_k", F.md5(F.to_json(F.struct(*NATURAL_KEY)))
     )

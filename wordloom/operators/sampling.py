@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.sources.vocab import broadcast_bounded
-
-# Largest number of strata broadcast to the sampling join.
-MAX_STRATA = 1_000_000
 
 
 def stratum_of(lang: Column, pos: Column, tag: Column, sep: str = "/") -> Column:
@@ -54,10 +50,10 @@ def keep_draw(seed: int, stratum: Column, *key: Column) -> Column:
 def sample_strata(rows: DataFrame, fractions: DataFrame, seed: int, key: list[str]) -> DataFrame:
     """Keep each row of ``rows`` with its stratum's fraction, reproducibly.
 
-    ``fractions`` (one row per stratum) is broadcast after a size check;
-    beyond it the join is shuffled instead.
+    ``fractions`` has one row per stratum. Adaptive execution measures it once
+    its aggregation has run and broadcasts it when it is small; beyond the
+    broadcast threshold the join stays a shuffled join.
     """
-    f = broadcast_bounded(fractions.select("stratum", "fraction"), MAX_STRATA)
-    joined = rows.join(f, "stratum")
+    joined = rows.join(fractions.select("stratum", "fraction"), "stratum")
     draw = keep_draw(seed, F.col("stratum"), *[F.col(k) for k in key])
     return joined.where(draw < F.col("fraction") * F.lit(float(2 ** 32))).drop("fraction")

@@ -14,7 +14,6 @@ from wordloom.operators.taxonomy import taxonomy_pairs as pairs_of
 from wordloom.session import fresh_dir
 from wordloom.sources.stages import read_stage, write_stage
 from wordloom.sources.tables import read_entries, read_tag_categories
-from wordloom.sources.vocab import broadcast_bounded
 
 # DuckDB SQL: one row per form and distinct non-NULL tag, with the entry's lang and pos.
 FORM_TAGS_CTE = """
@@ -131,7 +130,7 @@ def approx_top_tags(spark: SparkSession, root: str, share: float = 0.01) -> Data
     counts = inv.form_tag_counts(entries, group=("lang",))
     tagged = F.filter("forms", lambda f: F.size(f["tags"]) > 0)
     totals = entries.groupBy("lang").agg(F.sum(F.size(F.coalesce(tagged, F.array()))).alias("total"))
-    joined = counts.join(broadcast_bounded(totals), counts["lang"].eqNullSafe(totals["lang"]))
+    joined = counts.join(totals, counts["lang"].eqNullSafe(totals["lang"]))
     return joined.where(F.col("n_forms") > F.col("total") * share).select(
         counts["lang"], "tag", F.col("n_forms").alias("n_forms_est")
     )
