@@ -25,8 +25,12 @@ def merge_snapshot(stored: DataFrame, incoming: DataFrame, as_of: datetime.datet
     """The upserted snapshot with a ``change`` column: new, changed or unchanged.
 
     ``incoming`` holds one row per natural key with the content columns.
-    Fresh ids are ``max(stored id) + 1 + rank`` of the key's hash among all
-    incoming keys: unique, and the same for the same inputs.
+    Stored rows meet their incoming version in a left outer join (many stored
+    rows may share a key; a hot key is split by adaptive skew handling on the
+    stored side). New keys are the incoming keys missing from the distinct
+    stored keys (a left anti join). Fresh ids are ``max(stored id) + 1 +
+    rank`` of the key's hash among all incoming keys: unique, and the same for
+    the same inputs.
     """
     # A scalar subquery: evaluated once inside the plan, no round trip through Python.
     base = F.coalesce(stored.select(F.max("entry_id")).scalar(), F.lit(-1)) + 1
@@ -34,33 +38,43 @@ def merge_snapshot(stored: DataFrame, incoming: DataFrame, as_of: datetime.datet
         "_k", F.md5(F.to_json(F.struct(*NATURAL_KEY)))
     )
     inc = ranked_ids(keyed, "_k", list(NATURAL_KEY), id_col="_new_id", base=base).drop("_k")
-    s = stored.select(*ENTRY_COLUMNS).withColumn("_s", F.lit(True)).alias("s")
+    stamp = F.lit(as_of).cast("timestamp_ntz")
+
+    s = stored.select(*ENTRY_COLUMNS).alias("s")
     i = inc.withColumn("_i", F.lit(True)).alias("i")
     cond = None
     for k in NATURAL_KEY:
         c = F.col(f"s.{k}").eqNullSafe(F.col(f"i.{k}"))
         cond = c if cond is None else cond & c
-    j = s.join(i, cond, "full")
-
-    is_new = F.col("s._s").isNull()
+    matched = s.join(i, cond, "left")
     has_in = F.col("i._i").isNotNull()
     differs = F.lit(False)
     for c in CONTENT_COLUMNS:
         differs = differs | ~F.col(f"s.{c}").eqNullSafe(F.col(f"i.{c}"))
     changed = has_in & differs
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    cols = []
+    for c in ENTRY_COLUMNS:
+        if c in CONTENT_COLUMNS:
+            cols.append(F.when(has_in, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+        elif c == "date_edited":
+            cols.append(F.when(changed, stamp).otherwise(F.col("s.date_edited")).alias(c))
+        else:
+            cols.append(F.col(f"s.{c}").alias(c))
+    old = matched.select(*cols, F.when(changed, "changed").otherwise("unchanged").alias("change"))
 
-    cols = {}
+    stored_keys = stored.select(*NATURAL_KEY).distinct().alias("k")
+    kcond = None
+    for k in NATURAL_KEY:
+        c = F.col(f"n.{k}").eqNullSafe(F.col(f"k.{k}"))
+        kcond = c if kcond is None else kcond & c
+    fresh = inc.alias("n").join(stored_keys, kcond, "left_anti")
+    new_cols = []
     for c in ENTRY_COLUMNS:
         if c == "entry_id":
-            cols[c] = F.when(is_new, F.col("i._new_id")).otherwise(F.col("s.entry_id"))
-        elif c in NATURAL_KEY:
-            cols[c] = F.when(is_new, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}"))
-        elif c in CONTENT_COLUMNS:
-            cols[c] = F.when(has_in, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}"))
-        elif c == "date_added":
-            cols[c] = F.when(is_new, stamp).otherwise(F.col("s.date_added"))
-        elif c == "date_edited":
-            cols[c] = F.when(is_new | changed, stamp).otherwise(F.col("s.date_edited"))
-    change = F.when(is_new, "new").when(changed, "changed").otherwise("unchanged")
-    return j.select(*[cols[c].alias(c) for c in ENTRY_COLUMNS], change.alias("change"))
+            new_cols.append(F.col("_new_id").alias(c))
+        elif c in ("date_added", "date_edited"):
+            new_cols.append(stamp.alias(c))
+        else:
+            new_cols.append(F.col(c))
+    new = fresh.select(*new_cols, F.lit("new").alias("change"))
+    return old.unionByName(new)

@@ -32,10 +32,11 @@ def key_violations(forms: DataFrame, key=DB_FORM_KEY) -> DataFrame:
 def duplicate_groups(entries: DataFrame, id_col: str = "entry_id") -> DataFrame:
     """Groups of entries equal in every column but the id: ``keep_id, dup_ids, n_entries``.
 
-    First only ``(id, 96-bit content hash)`` is shuffled to find candidate
-    groups; then just the candidate rows are compared on their full content,
-    so hash collisions can never merge different entries and the bulk of the
-    table is never shuffled with its nested columns.
+    First only ``(id, 96-bit content hash)`` is shuffled to count each hash
+    (partial counts per task, so even a group of copies holding a third of the
+    rows costs one row per task); then just the candidate rows are compared on
+    their full content, so hash collisions can never merge different entries
+    and the bulk of the table is never shuffled with its nested columns.
     """
     content = [c for c in entries.columns if c != id_col]
     hashed = entries.select(
@@ -43,11 +44,8 @@ def duplicate_groups(entries: DataFrame, id_col: str = "entry_id") -> DataFrame:
         F.xxhash64(*content).alias("_h1"),
         F.hash(*content).alias("_h2"),
     )
-    candidates = (
-        hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"), F.collect_list(id_col).alias("_ids"))
-        .where(F.col("_n") > 1)
-        .select(F.explode("_ids").alias(id_col))
-    )
+    repeated = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    candidates = hashed.join(repeated, ["_h1", "_h2"], "left_semi").select(id_col)
     rows = entries.join(candidates, id_col, "left_semi")
     groups = rows.groupBy(*content).agg(
         F.count(F.lit(1)).alias("n_entries"), F.array_sort(F.collect_list(id_col)).alias("_ids")
