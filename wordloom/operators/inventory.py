@@ -105,3 +105,11 @@ def top_n_per_group(counts: DataFrame, group: str, n: int, value: str, tie: str)
 
     w = Window.partitionBy(group).orderBy(F.col(value).desc(), F.col(tie).asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+
+
+def tags_by_pos_pivot(inventory: DataFrame, pos_values: Sequence[str], tag: str = "form_tag") -> DataFrame:
+    """One row per language and one column per listed part of speech, holding its sorted tags.
+
+    The pivot values are given, so the schema is fixed and no discovery job runs.
+    """
+    return inventory.groupBy("lang").pivot("pos", list(pos_values)).agg(F.array_sort(F.collect_set(tag)))

@@ -118,3 +118,17 @@ def columns_from_registry(df: DataFrame, registry: DataFrame, columns: Sequence[
             raise ValueError(f"column {c} has {len(found)} recorded types; parse languages separately")
         chosen[c] = next(iter(found))
     return columns_from_json(df, chosen)
+
+
+def json_cell_schemas(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each JSON-text column with the schema of each cell's JSON (NULL stays NULL).
+
+    Cells are parsed into Spark's variant type; text that is not JSON gives NULL.
+    """
+    return df.withColumns({c: F.schema_of_variant(F.try_parse_json(c)) for c in columns})
+
+
+def json_column_schemas(df: DataFrame, columns: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """The merged schema of each JSON-text column over all its cells (per ``group``)."""
+    aggs = [F.schema_of_variant_agg(F.try_parse_json(c)).alias(c) for c in columns]
+    return df.groupBy(*group).agg(*aggs)

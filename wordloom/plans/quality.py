@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.arrays import array_len
 from wordloom.functions.text import normalized
 from wordloom.operators import quality as ops
+from wordloom.operators.columns import basic_info
 from wordloom.operators.forms import word_forms
 from wordloom.session import fresh_dir
 from wordloom.sources.exports import write_jdbc
@@ -89,11 +90,8 @@ def publish_basic_info(spark: SparkSession, root: str, url: str | None = None,
     Written through JDBC, replacing the table, when a URL is given (argument
     or ``spark.wordloom.jdbc.url``).
     """
-    entries = read_entries(spark, root)
-    info = entries.select(
-        "entry_id", "word", "lang", "lang_code", "pos", "original_title", "source",
-        F.col("etymology_number").cast("string").alias("etymology_number"),
-        "etymology_text", "date_added", "date_edited",
+    info = basic_info(read_entries(spark, root)).withColumn(
+        "etymology_number", F.col("etymology_number").cast("string")
     )
     jdbc = _jdbc_target(spark, url)
     if jdbc:

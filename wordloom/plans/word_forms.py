@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.arrays import bracket_list, cut_text, has_tag, join_text, tags_in
+from wordloom.functions.arrays import bracket_list, cut_text, has_tag, tags_in
 from wordloom.operators.forms import form_tag_rows as explode_tags
+from wordloom.operators.columns import stringify_arrays
 from wordloom.operators.forms import word_forms
 from wordloom.operators.taxonomy import category_tags, features_map, load_taxonomy
 from wordloom.schemas import WORD_FORM_COLUMNS
@@ -189,13 +190,7 @@ def preview_case_forms(spark: SparkSession, root: str, n: int = 500, width: int
 
 def word_forms_text(entries: DataFrame, sep: str = "_") -> DataFrame:
     """Word forms with array columns as text: tags joined by ``sep``, ruby as compact JSON."""
-    forms = word_forms(entries)
-    return forms.select(
-        "entry_id", "word", "lang", "pos", "form_idx", "form",
-        join_text("tags", sep).alias("tags"), join_text("raw_tags", sep).alias("raw_tags"),
-        "ipa", "roman", "source", "head_nr",
-        F.when(F.col("ruby").isNotNull(), F.to_json("ruby")).alias("ruby"),
-    )
+    return stringify_arrays(word_forms(entries).select(*WORD_FORM_COLUMNS), sep)
 
 
 def word_forms_as_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
