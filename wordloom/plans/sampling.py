@@ -61,11 +61,13 @@ def sample_word_forms(spark: SparkSession, root: str, expected: int = 30, seed:
     entries = read_entries(spark, root)
     fractions = ops.stratum_fractions(ops.entry_strata(entries), expected)
     sample = ops.sample_strata(sample_rows(entries), fractions, seed, ["entry_id", "form_idx"])
-    ordered = sample.select(*SAMPLE_COLUMNS).orderBy("stratum", "entry_id", "form_idx", "form_tag")
+    # The sample is bounded by the number of strata times ``expected``, not by
+    # the data, so one task can sort and write it.
+    order = ("stratum", "entry_id", "form_idx", "form_tag")
+    ordered = sample.select(*SAMPLE_COLUMNS).repartition(1).sortWithinPartitions(*order)
     ordered.write.mode("overwrite").parquet(f"{target}/parquet")
     saved = spark.read.parquet(f"{target}/parquet")
-    write_single_file(saved, f"{target}/sample_word_forms.csv", "csv",
-                      order_by=("stratum", "entry_id", "form_idx", "form_tag"))
+    write_single_file(saved, f"{target}/sample_word_forms.csv", "csv", order_by=order, small=True)
     return saved
 
 

@@ -54,6 +54,7 @@ def write_single_file(
     fmt: str = "csv",
     order_by: Sequence[str] = (),
     options: dict | None = None,
+    small: bool = False,
 ) -> str:
     """Write ``df`` as exactly one file at ``path``, rows in ``order_by`` order.
 
@@ -62,12 +63,18 @@ def write_single_file(
     writer). The part file is moved to ``path`` with the Hadoop file system of
     the target, so this works on any storage Spark writes to. ``path`` must
     not exist yet; the staging folder made here is removed afterwards.
+    ``small`` data (a bounded sample, a summary) skips the parallel range sort
+    and is shuffled into one task and sorted there.
     """
     opts = dict(CSV_WRITE_OPTIONS if fmt == "csv" else JSON_OPTIONS)
     opts.update(options or {})
-    ordered = df.orderBy(*order_by) if order_by else df
+    if small:
+        single = df.repartition(1)
+        ordered = single.sortWithinPartitions(*order_by) if order_by else single
+    else:
+        ordered = (df.orderBy(*order_by) if order_by else df).coalesce(1)
     staging = f"{path}._staging-{uuid.uuid4().hex[:12]}"
-    ordered.coalesce(1).write.mode("errorifexists").options(**opts).format(fmt).save(staging)
+    ordered.write.mode("errorifexists").options(**opts).format(fmt).save(staging)
     jvm, target, fs = _hadoop_fs(df, path)
     stage_dir = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(stage_dir) if s.getPath().getName().startswith("part-")]
