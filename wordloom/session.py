@@ -45,3 +45,16 @@ def output_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under :func:`output_root` for one run of a job."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "step"):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, and the re-read table carries no
+    inherited plan constraints, which keeps long iterative plans simple. Each
+    call writes a new folder of this run.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/wordloom-tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
