@@ -64,7 +64,7 @@ def test_export_single_jsonl_keeps_order_and_nesting(spark, small, tmp_path):
 
 def test_csv_round_trip_and_single_file(spark, tmp_path):
     # Made-up cells with quotes, commas, newlines, padding and non-Latin text.
-    rows = [(1, 'say "hi", then\nleave'), (2, "  padded  "), (3, "стол"), (4, "書く"), (5, None)]
+    rows = [(1, 'say "hi", then\nleave'), (2, "  padded  "), (3, "стол"), (4, "書く"), (5, None), (6, "")]
     df = spark.createDataFrame(rows, "k int, text string")
     folder = str(tmp_path / "csv")
     exports.write_csv(df, folder)
@@ -76,7 +76,8 @@ def test_csv_round_trip_and_single_file(spark, tmp_path):
         content = fh.read()
     assert content.count("k,text") == 1
     back1 = spark.read.options(**exports.CSV_READ_OPTIONS).schema(df.schema).csv(single)
-    assert [r["k"] for r in back1.collect()] == [1, 2, 3, 4, 5]
+    assert [r["k"] for r in back1.collect()] == [1, 2, 3, 4, 5, 6]
+    assert sorted(back1.collect()) == sorted(df.collect())
     with pytest.raises(FileExistsError):
         exports.write_single_file(df, single, "csv")
 
@@ -85,9 +86,7 @@ def test_word_forms_csv_round_trip(spark, small, tmp_path):
     out = str(tmp_path / "wf")
     back = wf_jobs.word_forms_as_text(spark, small, out=out)
     want = wf_jobs.word_forms_text(read_entries(spark, small))
-    # An empty text cell and a NULL one are the same in CSV; compare with that in mind.
-    fill = {c: "" for c, t in want.dtypes if t == "string"}
-    assert spark_rows(back.fillna(fill)) == spark_rows(want.fillna(fill))
+    assert spark_rows(back) == spark_rows(want)
 
 
 def test_rewriting_one_language_keeps_the_others(spark, small, tmp_path):

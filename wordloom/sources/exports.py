@@ -8,9 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 # CSV options under which text round-trips: quotes escaped by doubling, no
-# trimming of outer spaces, newlines kept inside quoted cells.
+# trimming of outer spaces, newlines kept inside quoted cells, and NULL written
+# as \N so that it stays apart from the empty string.
+NULL_TOKEN = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_TOKEN,
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -19,6 +22,7 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_TOKEN,
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
