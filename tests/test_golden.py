@@ -104,3 +104,29 @@ def test_word_tags(spark):
     assert got[1] == ["accusative", "diminutive", "nominative", "romanization", "singular"]
     assert got[3] == ["inessive", "singular"]
     assert got[2] is None or got[2] == []
+
+
+def test_exact_sample_sizes(spark, small):
+    from collections import Counter
+
+    from wordloom.plans.sampling import sample_rows
+    from wordloom.sources.tables import read_entries
+
+    entries = read_entries(spark, small)
+    strata = sampling.entry_strata(entries)
+    fractions = sampling.stratum_fractions(strata, 5)
+    sizes = {r["stratum"]: r["n_rows"] for r in fractions.collect()}
+    rows = sample_rows(entries)
+    one = sampling.sample_strata_exact(rows, fractions, 5, 1, ["entry_id", "form_idx", "form_tag"])
+    got = Counter(r["stratum"] for r in one.collect())
+    assert got == Counter({s: min(5, n) for s, n in sizes.items()})
+    again = sampling.sample_strata_exact(rows.repartition(5), fractions, 5, 1, ["entry_id", "form_idx", "form_tag"])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_keep_tags_and_prefixed_fields(spark):
+    entries = entries_df(spark, GOLDEN)
+    defs = {r["entry_id"]: r["filtered_glosses"] for r in senses.definitions(entries, keep_tags=["genitive"]).collect()}
+    assert defs[2] == "genitive of стол"
+    forms = word_forms(entries, fields=("form", "source"), keep=("entry_id", "source"))
+    assert "form_source" in forms.columns and "source" in forms.columns

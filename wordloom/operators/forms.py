@@ -24,11 +24,13 @@ def word_forms(
     and the form fields NULL; a NULL element gives a row with its position and
     NULL fields. ``fields`` picks the form fields to keep: only those leaves
     are read from Parquet, since the explode works on ``arrays_zip`` of the
-    chosen field paths rather than on the whole struct. No shuffle.
+    chosen field paths rather than on the whole struct. No shuffle. A form
+    field named like a kept entry column is prefixed with ``form_``.
     """
     zipped = F.arrays_zip(*[F.col("forms")[f].alias(f) for f in fields])
     exploded = entries.select(*keep, F.posexplode_outer(zipped).alias("form_idx", "_f"))
-    return exploded.select(*keep, "form_idx", *[F.col("_f")[f].alias(f) for f in fields])
+    names = {f: (f"form_{f}" if f in keep else f) for f in fields}
+    return exploded.select(*keep, "form_idx", *[F.col("_f")[f].alias(names[f]) for f in fields])
 
 
 def form_tag_rows(forms: DataFrame) -> DataFrame:

@@ -57,3 +57,32 @@ def sample_strata(rows: DataFrame, fractions: DataFrame, seed: int, key: list[st
     joined = rows.join(fractions.select("stratum", "fraction"), "stratum")
     draw = keep_draw(seed, F.col("stratum"), *[F.col(k) for k in key])
     return joined.where(draw < F.col("fraction") * F.lit(float(2 ** 32))).drop("fraction")
+
+
+def sample_strata_exact(rows: DataFrame, fractions: DataFrame, expected: int, seed: int,
+                        key: list[str]) -> DataFrame:
+    """Keep exactly ``min(expected, n)`` rows of every stratum, reproducibly.
+
+    Rows are ranked by the same hash draw as :func:`sample_strata`. To keep
+    the ranking off whole strata (a stratum may hold a third of the rows),
+    only candidates below a widened threshold, about ``expected + 6 sqrt(expected)``
+    rows per stratum, are ranked. A stratum whose candidates fall short of
+    ``expected`` (vanishingly rare) is ranked over all its rows instead, so the
+    size is always exact.
+    """
+    from pyspark.sql import Window
+
+    e = float(expected)
+    widened = F.least(F.lit(1.0), (F.lit(e + 6.0 * e ** 0.5 + 16.0)) / F.col("n_rows"))
+    sized = fractions.select("stratum", "n_rows", widened.alias("_wide"))
+    draw = keep_draw(seed, F.col("stratum"), *[F.col(k) for k in key])
+    scored = rows.join(sized, "stratum").withColumn("_draw", draw)
+    candidates = scored.where(F.col("_draw") < F.col("_wide") * F.lit(float(2 ** 32)))
+    counts = candidates.groupBy("stratum").agg(F.count(F.lit(1)).alias("_c"))
+    short = sized.join(counts, "stratum", "left").where(
+        F.coalesce("_c", F.lit(0)) < F.least(F.col("n_rows"), F.lit(expected))
+    ).select("stratum")
+    pool = candidates.join(short, "stratum", "left_anti").unionByName(scored.join(short, "stratum", "left_semi"))
+    order = [F.col("_draw")] + [F.col(k) for k in key]
+    ranked = pool.withColumn("_rank", F.row_number().over(Window.partitionBy("stratum").orderBy(*order)))
+    return ranked.where(F.col("_rank") <= expected).drop("_rank", "_draw", "_wide", "n_rows")

@@ -7,10 +7,12 @@ own row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.arrays import has_tag
+from wordloom.functions.arrays import has_tag, string_array
 
 FORM_OF = "form-of"
 
@@ -36,33 +38,43 @@ def dictionary_senses(senses: DataFrame) -> DataFrame:
     return senses.where(~has_tag("tags", FORM_OF))
 
 
-def kept_senses(senses: Column) -> Column:
-    """The senses of one entry that are not tagged ``form-of``, in order."""
-    return F.filter(senses, lambda s: ~has_tag(s["tags"], FORM_OF))
+def kept_senses(senses: Column, keep_tags: Sequence[str] = ()) -> Column:
+    """The senses of one entry that are not tagged ``form-of``, in order.
+
+    A form-of sense that also carries one of ``keep_tags`` (for example
+    ``diminutive``) is kept.
+    """
+    def keep(s):
+        dropped = has_tag(s["tags"], FORM_OF)
+        if keep_tags:
+            dropped = dropped & ~F.coalesce(F.arrays_overlap(s["tags"], string_array(keep_tags)), F.lit(False))
+        return ~dropped
+    return F.filter(senses, keep)
 
 
-def definition_text(senses: Column, separator: str = "\n\n", gloss_separator: str = "###") -> Column:
+def definition_text(senses: Column, separator: str = "\n\n", gloss_separator: str = "###",
+                    keep_tags: Sequence[str] = ()) -> Column:
     """Kept senses' glosses joined with ``gloss_separator``, senses joined with ``separator``.
 
     A sense with NULL glosses adds nothing; one with ``[]`` adds ``""``.
     NULL or empty senses give ``""``.
     """
-    texts = F.transform(kept_senses(senses), lambda s: F.array_join(s["glosses"], gloss_separator))
+    texts = F.transform(kept_senses(senses, keep_tags), lambda s: F.array_join(s["glosses"], gloss_separator))
     return F.coalesce(F.array_join(texts, separator), F.lit(""))
 
 
-def has_definition(senses: Column) -> Column:
-    """False only for entries whose senses are all tagged ``form-of``."""
-    return (F.coalesce(F.size(senses), F.lit(0)) <= 0) | (F.size(kept_senses(senses)) > 0)
+def has_definition(senses: Column, keep_tags: Sequence[str] = ()) -> Column:
+    """False only for entries whose senses are all dropped as ``form-of``."""
+    return (F.coalesce(F.size(senses), F.lit(0)) <= 0) | (F.size(kept_senses(senses, keep_tags)) > 0)
 
 
-def definitions(entries: DataFrame, separator: str = "\n\n") -> DataFrame:
+def definitions(entries: DataFrame, separator: str = "\n\n", keep_tags: Sequence[str] = ()) -> DataFrame:
     """One row per entry that defines a word: ``entry_id, word, lang, pos, filtered_glosses``.
 
     Entries whose senses are all ``form-of`` are dropped; entries with NULL or
     empty senses stay with ``""``. Sense order is kept.
     """
-    return entries.where(has_definition(F.col("senses"))).select(
+    return entries.where(has_definition(F.col("senses"), keep_tags)).select(
         "entry_id", "word", "lang", "pos",
-        definition_text(F.col("senses"), separator).alias("filtered_glosses"),
+        definition_text(F.col("senses"), separator, keep_tags=keep_tags).alias("filtered_glosses"),
     )

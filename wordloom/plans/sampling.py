@@ -50,17 +50,20 @@ def sample_rows(entries: DataFrame, sep: str = "_") -> DataFrame:
 
 
 def sample_word_forms(spark: SparkSession, root: str, expected: int = 30, seed: int = 1,
-                      out: str | None = None) -> DataFrame:
+                      out: str | None = None, exact: bool = False) -> DataFrame:
     """A reproducible stratified sample of word forms for expert review.
 
     Every ``lang/pos/tag`` stratum contributes about ``expected`` rows
-    (strata no larger are kept whole). The sample is written once as Parquet,
+    (strata no larger are kept whole); with ``exact`` every stratum gives
+    exactly ``min(expected, size)`` rows. The sample is written once as Parquet,
     sorted by stratum, and exported from that saved stage as one CSV file.
     """
     target = out or fresh_dir(spark, "sample_word_forms")
     entries = read_entries(spark, root)
     fractions = ops.stratum_fractions(ops.entry_strata(entries), expected)
-    sample = ops.sample_strata(sample_rows(entries), fractions, seed, ["entry_id", "form_idx"])
+    pick = ops.sample_strata_exact if exact else ops.sample_strata
+    args = (sample_rows(entries), fractions, expected, seed) if exact else (sample_rows(entries), fractions, seed)
+    sample = pick(*args, ["entry_id", "form_idx", "form_tag"] if exact else ["entry_id", "form_idx"])
     # The sample is bounded by the number of strata times ``expected``, not by
     # the data, so one task can sort and write it.
     order = ("stratum", "entry_id", "form_idx", "form_tag")
