@@ -87,3 +87,10 @@ def test_apply_stage_rewrites_only_requested_languages(spark, tmp_path):
     assert {r["word"] for r in again.collect()} == {"schnell", "und"}
     everything = {r["word"] for r in spark.read.parquet(dst).collect()}
     assert everything == {"СТОЛ", "СТОЛА", "TALO", "schnell", "und"}
+
+
+def test_command_line_lists_the_jobs():
+    from wordloom.cli import jobs
+
+    names = set(jobs())
+    assert {"case_forms", "build_word_forms", "merge_dump_updates", "relation_pagerank", "publish_flashcards"} <= names
