@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators.capture import matching_rules, rule_slots, rules_literal
+from wordloom.operators.capture import load_rules, matching_rules, rule_slots
 from wordloom.operators.forms import word_forms
 from wordloom.operators.senses import definition_text, has_definition
 from wordloom.session import fresh_dir
@@ -16,7 +16,7 @@ from wordloom.sources.tables import read_capture_rules, read_entries
 def capture_forms(spark: SparkSession, root: str) -> DataFrame:
     """One row per (rule, word form) where the form carries all of the rule's required tags
     and the entry is in the rule's language and part-of-speech scope."""
-    rules = rules_literal(read_capture_rules(spark, root))
+    rules = load_rules(read_capture_rules(spark, root))
     forms = word_forms(read_entries(spark, root), fields=("form", "tags"), keep=("entry_id", "lang", "pos"))
     hits = forms.select(
         "entry_id", "form_idx", "lang", "pos", "form",
@@ -50,7 +50,7 @@ def publish_flashcards(spark: SparkSession, root: str, out: str | None = None) -
     step runs inside the entry rows, with no shuffle.
     """
     target = out or fresh_dir(spark, "flashcards")
-    rules = rules_literal(read_capture_rules(spark, root))
+    rules = load_rules(read_capture_rules(spark, root))
     entries = read_entries(spark, root)
     cards = entries.where(has_definition(F.col("senses"))).select(
         "entry_id", "lang", "pos", F.col("word").alias("front"),
