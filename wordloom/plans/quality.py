@@ -47,9 +47,13 @@ DB_FORM_COLUMNS = (
 )
 
 
-def conform_word_forms(forms: DataFrame, as_of: datetime.datetime | None) -> DataFrame:
+# Audit time written when the caller gives none; pass the time the load stands for.
+DEFAULT_AS_OF = datetime.datetime(2027, 1, 1)
+
+
+def conform_word_forms(forms: DataFrame, as_of: datetime.datetime) -> DataFrame:
     """Shape word forms to the ``word_forms`` table: numbers as text, audit dates set."""
-    stamp = F.lit(as_of).cast("timestamp_ntz") if as_of else F.localtimestamp()
+    stamp = F.lit(as_of).cast("timestamp_ntz")
     return forms.select(
         "entry_id", "word", "pos", "form", F.col("head_nr").cast("string").alias("head_nr"),
         "ipa", "roman", "source", "tags",
@@ -57,7 +61,7 @@ def conform_word_forms(forms: DataFrame, as_of: datetime.datetime | None) -> Dat
     )
 
 
-def load_word_forms_db(spark: SparkSession, root: str, as_of: datetime.datetime | None = None,
+def load_word_forms_db(spark: SparkSession, root: str, as_of: datetime.datetime = DEFAULT_AS_OF,
                        url: str | None = None, properties: dict | None = None,
                        out: str | None = None) -> DataFrame:
     """Load every word form with a valid key into the relational table ``word_forms``.
@@ -83,6 +87,22 @@ def load_word_forms_db(spark: SparkSession, root: str, as_of: datetime.datetime
     return accepted
 
 
+LOAD_WORD_FORMS_DB_SQL = """
+WITH f AS (
+  SELECT e.entry_id, e.word, e.pos, e.forms[i] AS fm
+  FROM lex_entries e, LATERAL (SELECT unnest(range(1, coalesce(len(e.forms), 0) + 1)) AS i) r),
+k AS (
+  SELECT entry_id, word, pos, fm.form AS form, fm,
+         count(*) OVER (PARTITION BY entry_id, word, pos, fm.form) AS n
+  FROM f)
+SELECT entry_id, word, pos, form, fm.head_nr::VARCHAR AS head_nr, fm.ipa AS ipa, fm.roman AS roman,
+       fm.source AS source, fm.tags AS tags,
+       TIMESTAMP '2027-01-01 00:00:00' AS date_added, TIMESTAMP '2027-01-01 00:00:00' AS date_edited
+FROM k
+WHERE entry_id IS NOT NULL AND word IS NOT NULL AND pos IS NOT NULL AND form IS NOT NULL AND n = 1
+"""
+
+
 def publish_basic_info(spark: SparkSession, root: str, url: str | None = None,
                        properties: dict | None = None) -> DataFrame:
     """The non-nested facts of every entry, shaped for table ``word_entries``.

@@ -157,6 +157,21 @@ def grammatical_features(spark: SparkSession, root: str) -> DataFrame:
     return forms.select(*FORM_OUTPUT, features_map("tags", taxonomy).alias("features"))
 
 
+GRAMMATICAL_FEATURES_SQL = WORD_FORMS_CTE + """
+, x AS (
+  SELECT wf.entry_id, wf.form_idx, wf.word, wf.lang, wf.pos, wf.f.form AS form, wf.f.tags AS tags,
+         c.position, c.category,
+         CASE WHEN wf.f.tags IS NULL THEN NULL
+              ELSE list_filter(wf.f.tags, lambda t, i: list_contains(coalesce(c.tags, []), t)
+                               AND list_position(wf.f.tags, t) = i) END AS hits
+  FROM wf, tag_categories c)
+SELECT entry_id, form_idx, any_value(word) AS word, any_value(lang) AS lang, any_value(pos) AS pos,
+       any_value(form) AS form, any_value(tags) AS tags,
+       map_from_entries(list({'k': category, 'v': hits} ORDER BY position)) AS features
+FROM x GROUP BY entry_id, form_idx
+"""
+
+
 def form_tag_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per word form and tag (``tag_idx``, ``form_tag``); untagged forms give one NULL row."""
     forms = word_forms(read_entries(spark, root), fields=("form", "tags"), keep=("entry_id",))
