@@ -65,3 +65,32 @@ def publish_flashcards(spark: SparkSession, root: str, out: str | None = None) -
         .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("lang").csv(f"{target}/csv")
     )
     return saved
+
+
+PUBLISH_FLASHCARDS_SQL = """
+WITH k AS (
+  SELECT entry_id, word, lang, pos, senses,
+         list_filter(senses, lambda s: NOT coalesce(list_contains(s.tags, 'form-of'), false)) AS kept
+  FROM lex_entries),
+d AS (
+  SELECT entry_id, word, lang, pos,
+         coalesce(array_to_string(list_filter(list_transform(kept, lambda s: array_to_string(s.glosses, '###')),
+                                              lambda x: x IS NOT NULL), chr(10) || chr(10)), '') AS back
+  FROM k WHERE coalesce(len(senses), 0) = 0 OR len(kept) > 0),
+f AS (
+  SELECT e.entry_id, e.lang, e.pos, e.forms[i].form AS form, e.forms[i].tags AS tags
+  FROM lex_entries e, LATERAL (SELECT unnest(range(1, coalesce(len(e.forms), 0) + 1)) AS i) r),
+m AS (
+  SELECT f.entry_id, c.rule_name, list_sort(list_distinct(list(f.form))) AS forms
+  FROM f JOIN capture_rules c
+    ON (c.language IS NULL OR c.language = f.lang)
+   AND (c.part_of_speech IS NULL OR c.part_of_speech = f.pos)
+   AND f.form IS NOT NULL
+   AND (len(c.required_tags) = 0
+        OR (f.tags IS NOT NULL AND len(list_filter(c.required_tags, lambda t: NOT list_contains(f.tags, t))) = 0))
+  GROUP BY 1, 2),
+s AS (SELECT entry_id, map_from_entries(list({'k': rule_name, 'v': forms})) AS slots FROM m GROUP BY 1)
+SELECT d.entry_id, d.lang, d.pos, d.word AS front, d.back, coalesce(s.slots, MAP {}) AS slots
+FROM d LEFT JOIN s ON s.entry_id = d.entry_id
+WHERE d.back <> ''
+"""
