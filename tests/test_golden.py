@@ -130,3 +130,39 @@ def test_keep_tags_and_prefixed_fields(spark):
     assert defs[2] == "genitive of стол"
     forms = word_forms(entries, fields=("form", "source"), keep=("entry_id", "source"))
     assert "form_source" in forms.columns and "source" in forms.columns
+
+
+def test_both_routes_to_definitions_agree(spark, small):
+    from compare import spark_rows
+
+    from wordloom.sources.tables import read_entries
+
+    for entries in (entries_df(spark, GOLDEN), read_entries(spark, small)):
+        assert spark_rows(senses.definitions_from_sense_rows(entries)) == spark_rows(senses.definitions(entries))
+
+
+def test_stage_reads_prune_languages(spark, tmp_path):
+    import contextlib
+    import io
+
+    from wordloom.sources.stages import read_stage, write_stage
+
+    path = str(tmp_path / "stage")
+    write_stage(entries_df(spark, GOLDEN).select("entry_id", "word", "lang"), path)
+    df = read_stage(spark, path, langs=["German"])
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    assert "PartitionFilters" in buf.getvalue() and "German" in buf.getvalue()
+    assert sorted(r["entry_id"] for r in df.collect()) == [4, 5]
+
+
+def test_default_sample_ignores_partitioning(spark, small):
+    from wordloom.plans.sampling import sample_rows
+    from wordloom.sources.tables import read_entries
+
+    entries = read_entries(spark, small)
+    fractions = sampling.stratum_fractions(sampling.entry_strata(entries), 3)
+    a = sampling.sample_strata(sample_rows(entries), fractions, 1, ["entry_id", "form_idx"])
+    b = sampling.sample_strata(sample_rows(entries.repartition(7)), fractions, 1, ["entry_id", "form_idx"])
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))

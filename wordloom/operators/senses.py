@@ -78,3 +78,33 @@ def definitions(entries: DataFrame, separator: str = "\n\n", keep_tags: Sequence
         "entry_id", "word", "lang", "pos",
         definition_text(F.col("senses"), separator, keep_tags=keep_tags).alias("filtered_glosses"),
     )
+
+
+def aggregate_glosses(senses: DataFrame, separator: str = "\n\n") -> DataFrame:
+    """Per entry, the glosses texts of its sense rows joined with ``separator`` in sense order.
+
+    For sense rows that no longer sit inside their entry (for example after a
+    filter on the unnested senses). Groups hold one entry's senses, so they
+    stay small; the sort is by ``sense_idx`` inside each group.
+    """
+    texts = senses.where(F.col("sense_idx").isNotNull()).groupBy("entry_id").agg(
+        F.array_sort(F.collect_list(F.struct("sense_idx", "glosses_text"))).alias("_s")
+    )
+    return texts.select(
+        "entry_id",
+        F.array_join(F.transform("_s", lambda s: s["glosses_text"]), separator).alias("filtered_glosses"),
+    )
+
+
+def definitions_from_sense_rows(entries: DataFrame, separator: str = "\n\n") -> DataFrame:
+    """Definitions built the unnested way: sense rows, form-of dropped, glosses aggregated, joined back.
+
+    Gives the same rows as :func:`definitions`, which stays inside each entry
+    row and needs no shuffle; this route is for sense rows produced elsewhere.
+    """
+    rows = sense_rows(entries)
+    kept = dictionary_senses(rows)
+    glossed = aggregate_glosses(kept, separator)
+    no_senses = rows.where(F.col("sense_idx").isNull()).select("entry_id", F.lit("").alias("filtered_glosses"))
+    texts = glossed.unionByName(no_senses)
+    return entries.select("entry_id", "word", "lang", "pos").join(texts, "entry_id")
