@@ -243,3 +243,32 @@ SELECT entry_id, word, lang, pos, form_idx, f.form AS form, f.tags AS tags,
        f.head_nr AS head_nr, f.ruby AS ruby
 FROM wf
 """
+
+
+WORD_FORMS_AS_TEXT_SQL = WORD_FORMS_CTE + """
+SELECT entry_id, word, lang, pos, form_idx, f.form AS form,
+       coalesce(array_to_string(f.tags, '_'), '') AS tags,
+       coalesce(array_to_string(f.raw_tags, '_'), '') AS raw_tags,
+       f.ipa AS ipa, f.roman AS roman, f.source AS source, f.head_nr AS head_nr,
+       CASE WHEN f.ruby IS NULL THEN NULL ELSE to_json(f.ruby)::VARCHAR END AS ruby
+FROM wf
+"""
+
+PREVIEW_CASE_FORMS_SQL = """
+WITH c AS (""" + CASE_FORMS_SQL.replace("\n", "\n  ") + """),
+top AS (SELECT * FROM c ORDER BY lang, entry_id, form_idx LIMIT 500),
+txt AS (
+  SELECT entry_id, form_idx, word, lang, pos, form,
+         CASE WHEN tags IS NULL THEN NULL
+              ELSE '[' || array_to_string(list_transform(tags, lambda t: coalesce(t, 'NULL')), ', ') || ']' END AS tags,
+         '[' || array_to_string(list_transform(case_tags, lambda t: coalesce(t, 'NULL')), ', ') || ']' AS case_tags
+  FROM top)
+SELECT entry_id, form_idx,
+       CASE WHEN length(word) > 100 THEN left(word, 97) || '...' ELSE word END AS word,
+       CASE WHEN length(lang) > 100 THEN left(lang, 97) || '...' ELSE lang END AS lang,
+       CASE WHEN length(pos) > 100 THEN left(pos, 97) || '...' ELSE pos END AS pos,
+       CASE WHEN length(form) > 100 THEN left(form, 97) || '...' ELSE form END AS form,
+       CASE WHEN length(tags) > 100 THEN left(tags, 97) || '...' ELSE tags END AS tags,
+       CASE WHEN length(case_tags) > 100 THEN left(case_tags, 97) || '...' ELSE case_tags END AS case_tags
+FROM txt
+"""
