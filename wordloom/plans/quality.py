@@ -243,3 +243,16 @@ def normalize_text_columns(spark: SparkSession, root: str) -> DataFrame:
         "entry_id", normalized("word").alias("word"), normalized("lang").alias("lang"),
         normalized("pos").alias("pos"),
     )
+
+
+# White space as Python's str.strip sees it: ASCII controls 9-13 and 28-31, NEL
+# and the Unicode separators.
+_WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+NORMALIZE_TEXT_COLUMNS_SQL = f"""
+SELECT entry_id,
+       regexp_replace(nfc_normalize(word), '^{_WS}+|{_WS}+$', '', 'g') AS word,
+       regexp_replace(nfc_normalize(lang), '^{_WS}+|{_WS}+$', '', 'g') AS lang,
+       regexp_replace(nfc_normalize(pos), '^{_WS}+|{_WS}+$', '', 'g') AS pos
+FROM lex_entries
+"""
