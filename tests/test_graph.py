@@ -9,6 +9,8 @@ import pytest
 from bruteforce import RELATIONS, load
 from conftest import data_dir
 
+from wordloom.operators.components import connected_components
+from wordloom.operators.relations import word_links
 from wordloom.plans import relations
 
 SCALES = ["sf0.001", "odd"]
@@ -113,3 +115,29 @@ def test_relation_hops(spark, scale):
     got = {r["entry_id"]: r["hops"] for r in relations.relation_hops(spark, root, lang=lang, word=word).collect()}
     assert got == dist
     assert relations.relation_hops(spark, root, lang="no such language", word="x").count() == 0
+
+
+def test_components_of_long_chains(spark):
+    """A chain of 1,000 nodes in random order is one component; repeated, self and NULL links add nothing."""
+    order = np.random.default_rng(3).permutation(1000).tolist()
+    links = list(zip(order, order[1:])) + [(5, 5), (None, 7), (2000, 2001), (2001, 2000)]
+    found = connected_components(spark.createDataFrame(links, "src long, dst long"))
+    want = {i: 0 for i in range(1000)} | {2000: 2000, 2001: 2000}
+    assert {r.id: r.component_id for r in found.collect()} == want
+
+
+def test_components_without_edges(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_word_links_stay_linear(spark):
+    """200 entries of one word, named by 200 items, add 400 links."""
+    rows = [(i, "x", "hub", None) for i in range(200)] + [
+        (1000 + i, "x", f"w{i}", [("hub", None)]) for i in range(200)
+    ]
+    entries = spark.createDataFrame(
+        rows, "entry_id long, lang string, word string, synonyms array<struct<word string, tags array<string>>>"
+    )
+    links = word_links(entries, ("synonyms",))
+    assert links.count() == 400
+    assert connected_components(links).where("id.kind = 0").select("component_id").distinct().count() == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.wordloom.outputDir"
 
@@ -47,14 +47,39 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str = "step"):
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+class StepTables:
+    """Intermediate tables of one run, written to the shared checkpoint folder.
 
-    Cuts lineage like ``checkpoint()``, and the re-read table carries no
-    inherited plan constraints, which keeps long iterative plans simple. Each
-    call writes a new folder of this run.
+    A written table cuts lineage like ``checkpoint()``: a lost executor never
+    forces a replay of earlier steps, and the re-read table carries no inherited
+    plan constraints, which keeps long iterative plans simple.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/wordloom-tables/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._root = f"{checkpoint_dir(spark)}/wordloom-tables/{name}-{uuid.uuid4().hex[:12]}"
+        self._made: list[str] = []
+
+    def new_path(self) -> str:
+        """A folder of this run that nothing has been written to yet."""
+        self._made.append(f"{self._root}/{len(self._made)}")
+        return self._made[-1]
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a new table and read it back."""
+        path = self.new_path()
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop_older(self, keep: int = 1) -> None:
+        """Remove this run's tables except for the last ``keep``."""
+        for i, path in enumerate(self._made[:-keep]):
+            if path:
+                target = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(target, True)
+                self._made[i] = ""
+
+
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as one table in the shared checkpoint folder and read it back."""
+    return StepTables(df.sparkSession, name).save(df)
