@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PIECES = 1 << 19
 _REMEMBERED_LENGTH = 64
 _NO_PAIR = 1 << 62
+# Children of a node of the segment tree: so few levels that short pieces have only the root.
+_CHILDREN = 16
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -37,43 +39,36 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if (whole := ranks.get(piece)) is not None:
         return [whole]
     n = len(piece)
-    bits = (n - 1).bit_length()
-    size = 1 << bits
+    bits = n.bit_length()
+    position = (1 << bits) - 1
     rank_of = ranks.get
     end = [*range(1, n + 1), n]  # of the token that starts here
     before = [*range(-1, n)]  # start of the token before it
-    # A leaf is rank * size + position: the smallest is the leftmost pair of the smallest rank.
-    tree = [_NO_PAIR] * (2 * size)
-    for i in range(n - 1):
-        if (rank := rank_of(piece[i : i + 2])) is not None:
-            tree[size + i] = rank << bits | i
-    for i in range(size - 1, 0, -1):
-        left, right = tree[2 * i], tree[2 * i + 1]
-        tree[i] = left if left < right else right
-    while (first := tree[1]) != _NO_PAIR:
-        at = first & (size - 1)
+    # A leaf is rank << bits | position: the smallest is the leftmost pair of the smallest rank.
+    found = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
+    leaves = [_NO_PAIR if rank is None else rank << bits | i for i, rank in enumerate(found)] + [_NO_PAIR]
+    levels = [leaves]
+    while len(levels[-1]) > _CHILDREN:
+        below = levels[-1]
+        levels.append([min(below[i : i + _CHILDREN]) for i in range(0, len(below), _CHILDREN)])
+    top = levels[-1]
+    while (first := min(top)) != _NO_PAIR:
+        at = first & position
         gone = end[at]
         stop = end[at] = end[gone]
         before[stop] = at
         # The pair at the swallowed token is gone; this token and the one before it have new pairs.
-        changed = [(gone, _NO_PAIR)]
-        if stop < n and (rank := rank_of(piece[at : end[stop]])) is not None:
-            changed.append((at, rank << bits | at))
-        else:
-            changed.append((at, _NO_PAIR))
+        leaves[gone] = _NO_PAIR
+        rank = rank_of(piece[at : end[stop]]) if stop < n else None
+        leaves[at] = _NO_PAIR if rank is None else rank << bits | at
         if (left := before[at]) >= 0:
             rank = rank_of(piece[left:stop])
-            changed.append((left, _NO_PAIR if rank is None else rank << bits | left))
-        for node, value in changed:
-            node += size
-            while tree[node] != value:
-                tree[node] = value
-                if node == 1:
-                    break
-                beside = tree[node ^ 1]
-                if beside < value:
-                    value = beside
-                node >>= 1
+            leaves[left] = _NO_PAIR if rank is None else rank << bits | left
+        if n > _CHILDREN:
+            for i in (gone, at, max(left, 0)):
+                for below, above in zip(levels, levels[1:]):
+                    i //= _CHILDREN
+                    above[i] = min(below[i * _CHILDREN : (i + 1) * _CHILDREN])
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at : end[at]]])
