@@ -14,6 +14,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,12 @@ class WordIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_ids(content: bytes) -> WordIds:
+    """The words known for a tokenizer file; kept by a Python worker from task to task."""
+    return WordIds(load_tokenizer(content))
+
+
 def token_pieces(docs: DataFrame, file: str = "word_bpe_49k.json", folder: str | None = None,
                  size: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """The tokens of every text and ``end_id``, cut into pieces of at most ``size`` tokens.
@@ -70,7 +77,7 @@ def token_pieces(docs: DataFrame, file: str = "word_bpe_49k.json", folder: str |
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(load_tokenizer(shared.value))
+        known = word_ids(shared.value)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch["text"]):
