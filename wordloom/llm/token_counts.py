@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,12 @@ class PartCounts(dict):
         return [sum(map(self.__getitem__, parts)) for parts in texts]
 
 
+@lru_cache(maxsize=1)
+def part_counts(content: bytes) -> PartCounts:
+    """The parts known for a tokenizer file; kept by a Python worker from task to task."""
+    return PartCounts(load_tokenizer(content))
+
+
 def count_tokens(docs: DataFrame, file: str = "byte_bpe_50k.json", folder: str | None = None) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` of every text, by a byte-level tokenizer file.
 
@@ -58,7 +65,7 @@ def count_tokens(docs: DataFrame, file: str = "byte_bpe_50k.json", folder: str |
     shared = share_file(docs.sparkSession, file, folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PartCounts(load_tokenizer(shared.value))
+        known = part_counts(shared.value)
         for batch in batches:
             counts, waiting, chars = [], [], 0
             for text in batch["text"]:
