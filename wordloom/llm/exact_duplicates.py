@@ -37,6 +37,8 @@ def update_state(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Many small stores: files are not to be allocated in advance.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     entries = session.readStream.schema(ARRIVAL).parquet(arrivals).groupBy("digest").agg(
         F.max(F.struct("doc_id", "file")).alias("newest"), F.count(F.lit(1)).alias("group_size")
@@ -65,7 +67,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     rows = spark.read.schema(ARRIVAL).parquet(arrivals).select("digest", "doc_id")
     entries = steps.save(update_state(spark, arrivals, steps.new_path()))
 
-    hits = texts.join(entries.where("group_size > 1").select("digest", "keep_id"), "digest")
+    hits = steps.save(texts.join(entries.where("group_size > 1").select("digest", "keep_id"), "digest"))
     pointed = hits.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("text").alias("kept_text"))
     differing = steps.save(hits.join(pointed, "digest").where(F.col("text") != F.col("kept_text")).select("digest", "doc_id", "text"))
     if differing.isEmpty():
