@@ -15,7 +15,7 @@ a few search keys; similar sets are very likely, or certain, to share a key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from wordloom.operators.components import connected_components
 from wordloom.session import StepTables
 
-# Shingles of one block: bounds the memory of a task that compares two of them.
-BLOCK_SHINGLES = 400_000
+# Shingles and sets of one block: bound the memory and time for comparing two of them.
+BLOCK_SHINGLES, BLOCK_SETS = 400_000, 2_000
+# Sets that one task compares, about.
+TASK_SETS = 5_000
 
 
 def neighbourhoods(items: DataFrame) -> DataFrame:
@@ -42,24 +44,27 @@ def neighbourhoods(items: DataFrame) -> DataFrame:
     return found.select(F.col("id").alias("item"), F.col("component_id").alias("neighbourhood"))
 
 
-def similar(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set but the last: the later sets with a Jaccard similarity of ``percent`` or more."""
+def smallest_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first index among the sets that similarity connects with it.
+
+    Two sets are similar if their Jaccard similarity is ``percent`` or more.
+    """
+    labels = np.arange(len(sets))
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    if len(sets) == 2:
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        return labels * (100 * common < percent * (sizes.sum() - common))
     starts = np.concatenate(([0], np.cumsum(sizes)))
     values, flat = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(len(values), np.int32)
     for i in range(len(sets) - 1):
+        if (labels[i + 1 :] == labels[i]).all():
+            continue
         own = flat[starts[i] : starts[i + 1]]
         marked[own] = 1
         common = np.add.reduceat(marked[flat[starts[i + 1] :]], starts[i + 1 : -1] - starts[i + 1])
         marked[own] = 0
-        yield i, i + 1 + np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[i + 1 :] - common))
-
-
-def smallest_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first index among the sets connected to it by similarity."""
-    labels = np.arange(len(sets))
-    for i, later in similar(sets, percent):
+        later = i + 1 + np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[i + 1 :] - common))
         joined = np.unique(labels[np.append(later, i)])
         if len(joined) > 1:
             labels[np.isin(labels, joined)] = joined[0]
@@ -70,7 +75,7 @@ def similarity_groups(items: DataFrame, contents: DataFrame | None, as_set: Call
                       percent: int) -> DataFrame:
     """``item, component_id`` of the items that are similar to another item.
 
-    ``items`` has ``item``, ``set_id`` (equal for equal sets only), ``size`` (of
+    ``items`` has ``item`` (a long), ``set_id`` (equal for equal sets only), ``size`` (of
     the set), ``keys`` and, unless ``contents`` gives it by ``item``, ``content``,
     from which ``as_set`` makes the sorted set. It is read several times, so
     pass a written table. ``component_id`` is the smallest item of a group.
@@ -83,7 +88,8 @@ def similarity_groups(items: DataFrame, contents: DataFrame | None, as_set: Call
         F.min("item").alias("item"), F.first("size").alias("size"), *[F.first(c).alias(c) for c in kept]
     )
     blocks = distinct.groupBy("neighbourhood").agg(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"), F.count(F.lit(1)).alias("sets")
+        F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)).alias("blocks"),
+        F.count(F.lit(1)).alias("sets"),
     )
     own = F.pmod(F.xxhash64("item"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -91,19 +97,25 @@ def similarity_groups(items: DataFrame, contents: DataFrame | None, as_set: Call
         distinct.join(blocks.where("sets > 1"), "neighbourhood")
         .select("neighbourhood", "item", *kept, "blocks", own.alias("own"), other.alias("other"))
         .where((F.col("own") != F.col("other")) | (F.col("blocks") == 1))
-        .select("neighbourhood", "item", *kept, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        .select("item", *kept, F.xxhash64("neighbourhood", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
     )
+    tasks = max(1, -(-near.count() // TASK_SETS))
     if contents is not None:
-        placed = placed.join(contents, "item")
+        # Neither side is known to be small: never send one of them to all tasks.
+        placed = placed.join(contents.hint("merge"), "item")
 
     def compare(table: pa.Table) -> pa.Table:
-        first = smallest_linked([as_set(x) for x in table["content"].to_pylist()], percent)
+        table = table.sort_by("meeting")
+        meeting, item = table["meeting"].to_numpy(), table["item"].to_numpy()
+        first = np.arange(len(item))
+        bounds = np.flatnonzero(np.diff(meeting, prepend=meeting[:1] - 1, append=meeting[-1:] + 1)).tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            if b - a > 1:
+                first[a:b] = a + smallest_linked([as_set(x.as_py()) for x in table["content"][a:b]], percent)
         linked = np.flatnonzero(first != np.arange(len(first)))
-        item = table["item"].combine_chunks()
-        return pa.table({"src": item.take(pa.array(linked)), "dst": item.take(pa.array(first[linked]))})
+        return pa.table({"src": item[linked], "dst": item[first[linked]]})
 
-    kind = items.schema["item"].dataType.simpleString()
-    links = placed.groupBy("neighbourhood", "a", "b").applyInArrow(compare, f"src {kind}, dst {kind}")
+    links = placed.withColumn("task", F.pmod("meeting", F.lit(tasks))).groupBy("task").applyInArrow(compare, "src long, dst long")
     same = near.join(distinct.select("neighbourhood", "set_id", F.col("item").alias("dst")), ["neighbourhood", "set_id"])
     same = same.where(F.col("item") != F.col("dst")).select(F.col("item").alias("src"), "dst")
     found = connected_components(steps.save(links.unionByName(same)))
