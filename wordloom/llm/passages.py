@@ -10,7 +10,6 @@ by exact Jaccard similarity and clustered by connected components.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,20 +30,35 @@ PARAGRAPH_WORDS = 12
 # A repeated passage is reported from this many words on; less is a common phrase or a notice.
 PASSAGE_WORDS = 25
 
-_BREAK = re.compile(r"(?<=[.!?])[ \t]+|\n+|$(?![\n])")
 _SALTS = seeds(BANDS * ROWS, 9000)[:, None]
 
 
 def paragraphs(text: str) -> np.ndarray:
     """``start, end, words`` of each paragraph, one row each; together they cover the whole text."""
-    found, start, last, words = [], 0, 0, 0
-    for cut in _BREAK.finditer(text):
-        words += len(text[last : cut.end()].encode("utf-8", "surrogatepass").split())
-        last = cut.end()
-        if words >= PARAGRAPH_WORDS or last == len(text) and last > start:
-            found.append((start, last, words))
-            start, words = last, 0
-    return np.array(found, np.int64).reshape(-1, 3)
+    letters = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    if not len(letters):
+        return np.empty((0, 3), np.int64)
+    blank = (letters == 32) | (letters >= 9) & (letters <= 13)
+    after_blank = np.append(True, blank[:-1])
+    # A paragraph may start at a word after a line break or the end of a sentence.
+    begins = np.flatnonzero(after_blank & ~blank)
+    ends = np.flatnonzero(~after_blank & blank)
+    last = letters[ends - 1]
+    stops = (last == 46) | (last == 33) | (last == 63)
+    lines = np.append(0, np.cumsum(letters == 10))
+    follows = begins[1:]
+    count = len(follows)
+    may = np.flatnonzero(stops[:count] | (lines[follows] > lines[ends[:count]])) + 1
+    cuts, before = [], 0
+    for words in may.tolist():
+        if words - before >= PARAGRAPH_WORDS:
+            cuts.append(words)
+            before = words
+    at = np.concatenate(([0], begins[cuts], [len(letters)])) if cuts else np.array([0, len(letters)])
+    words = np.diff([0, *cuts, len(begins)])
+    if not text.isascii():
+        at = np.append(0, np.cumsum((letters & 0xC0) != 0x80))[at]
+    return np.column_stack([at[:-1], at[1:], words])
 
 
 def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -101,18 +115,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
-    parts = StepTables(docs.sparkSession, "paragraphs").save(texts.mapInArrow(
-        _describe, "doc_id long, paragraph long, start long, end long, words long, "
-                   "set_id binary, content binary, keys array<long>",
-    ))
-    item = F.struct("doc_id", "paragraph").alias("item")
+    steps = StepTables(docs.sparkSession, "paragraphs")
+    parts = texts.mapInArrow(_describe, "doc_id long, paragraph long, start long, end long, words long, "
+                                        "set_id binary, content binary, keys array<long>")
+    parts = steps.save(parts.withColumn("item", F.monotonically_increasing_id()))
     groups = similarity_groups(
-        parts.select(item, "set_id", (F.octet_length("content") / 4).alias("size"), "keys", "content"),
+        parts.select("item", "set_id", (F.octet_length("content") / 4).alias("size"), "keys", "content"),
         None, lambda content: np.unique(np.frombuffer(content, np.uint32)), PERCENT,
     )
-    found = groups.select("item.*", F.col("component_id.doc_id").alias("first_doc_id"),
-                          (F.col("item") == F.col("component_id")).alias("kept"))
-    found = found.join(parts.select("doc_id", "paragraph", "start", "end", "words"), ["doc_id", "paragraph"])
+    found = steps.save(groups.join(parts.select("item", "doc_id", "paragraph", "start", "end", "words"), "item"))
+    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"))
+    found = found.join(first, "component_id").withColumn("first_doc_id", F.col("first.doc_id")).withColumn(
+        "kept", F.struct("doc_id", "paragraph") == F.col("first")
+    )
     place = F.row_number().over(Window.partitionBy("doc_id", "kept").orderBy("paragraph"))
     runs = found.withColumn("run", F.col("paragraph") - place).groupBy("doc_id", "kept", "run").agg(
         F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"),
