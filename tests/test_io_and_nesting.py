@@ -10,6 +10,8 @@ from compare import spark_rows
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from wordloom.operators.dump import parse_lines
+from wordloom.sources.stages import read_stage, write_stage
 from wordloom.operators import combine, nested, serialization
 from wordloom.plans import serialization as ser_jobs
 from wordloom.plans import word_forms as wf_jobs
@@ -68,14 +70,14 @@ def test_csv_round_trip_and_single_file(spark, tmp_path):
     df = spark.createDataFrame(rows, "k int, text string")
     folder = str(tmp_path / "csv")
     exports.write_csv(df, folder)
-    back = spark.read.options(**exports.CSV_READ_OPTIONS).schema(df.schema).csv(folder)
+    back = exports.read_csv(spark, folder, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     single = str(tmp_path / "one.csv")
     exports.write_single_file(df.repartition(3), single, "csv", order_by=("k",))
     with open(single, encoding="utf-8") as fh:
         content = fh.read()
     assert content.count("k,text") == 1
-    back1 = spark.read.options(**exports.CSV_READ_OPTIONS).schema(df.schema).csv(single)
+    back1 = exports.read_csv(spark, single, df.schema)
     assert [r["k"] for r in back1.collect()] == [1, 2, 3, 4, 5, 6]
     assert sorted(back1.collect()) == sorted(df.collect())
     with pytest.raises(FileExistsError):
@@ -188,3 +190,33 @@ def test_table_paths(small):
     assert tables.table_path(small, "lex_entries").endswith("lex_entries.parquet")
     assert combine.union_all is not None
     assert entries_df is not None and GOLDEN
+
+
+def test_csv_keeps_null_marker_text(spark, tmp_path):
+    """NULL, the empty text and texts that look like the marker for NULL stay apart."""
+    df = spark.createDataFrame([(0, None), (1, ""), (2, "\\N"), (3, "\\\\N"), (4, "N")], "i int, s string")
+    exports.write_csv(df, str(tmp_path / "folder"))
+    exports.write_single_file(df, str(tmp_path / "one.csv"), order_by=["i"])
+    for path in ("folder", "one.csv"):
+        back = exports.read_csv(spark, str(tmp_path / path), df.schema)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_rebuilt_language_without_rows_is_emptied(spark, tmp_path):
+    path = str(tmp_path / "stage")
+    rows = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "n int, lang string")
+    write_stage(rows, path)
+    write_stage(rows.where("lang = 'B'").selectExpr("n + 10 as n", "lang"), path, langs=["A", "B"])
+    assert sorted(map(tuple, read_stage(spark, path, schema=rows.schema).collect())) == [(3, "C"), (12, "B")]
+
+
+@pytest.mark.parametrize("line, status", [
+    # Deliberately malformed lines, made up for the test.
+    ('{"word":"a"} trailing', "invalid"), ('{"word":"a"}{"word":"b"}', "invalid"), ("{'word':'a'}", "invalid"),
+    ('{"word":5}', "invalid"), ('{"word":{"x":1}}', "invalid"), ('{"word":["x"]}', "invalid"),
+    ('{"forms":[{"form":7}]}', "invalid"), ('{"forms":[{"tags":["a",true]}]}', "invalid"), ("[]", "invalid"),
+    ('{"word":null}', "valid"), ('{"word":"a\\u00e9\\n","more":{"word":5}}', "valid"), ("{}", "valid"), (" ", "blank"),
+])
+def test_line_status(spark, line, status):
+    lines = spark.createDataFrame([("f", 1, line)], "file_name string, line_no long, line string")
+    assert parse_lines(lines).first()["status"] == status

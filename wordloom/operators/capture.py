@@ -1,6 +1,6 @@
 """User capture rules: named picks of forms by scope and required tags.
 
-Rules are a small, fixed-size vocabulary. After a size check each rule
+Rules are a small, fixed-size vocabulary. Each rule
 becomes its own expression in the plan (its scope as a plain comparison, its
 required tags as constant ``array_contains`` tests), and each entry row is
 matched against them: no join, no shuffle, no per-rule lambda, and a hot
@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.sources.vocab import collect_bounded
+from wordloom.sources.vocab import read_vocabulary
 
-MAX_RULES = 10_000
 EMPTY_SLOTS = "map<string,array<string>>"
 
 
@@ -30,11 +29,8 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """The capture rules in ``rule_id`` order (size-checked)."""
-    rows = collect_bounded(
-        rules.select("rule_id", "rule_name", "language", "part_of_speech", "required_tags"),
-        MAX_RULES, "capture_rules",
-    )
+    """The capture rules in ``rule_id`` order."""
+    rows = read_vocabulary(rules.select("rule_id", "rule_name", "language", "part_of_speech", "required_tags"))
     out = [
         Rule(r["rule_id"], r["rule_name"], r["language"], r["part_of_speech"],
              tuple(dict.fromkeys(t for t in (r["required_tags"] or []) if t is not None)))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.arrays import non_null_tags, sorted_distinct
-from wordloom.sources.vocab import broadcast_bounded
 
 TAGGED_COLUMNS = ("forms", "senses", "synonyms", "antonyms", "derived", "related")
 
@@ -89,13 +88,13 @@ def pos_by_tag(inventory: DataFrame, tag: str = "form_tag") -> DataFrame:
 
 def unknown_tag_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Rows of ``counts`` whose tag appears in no category of the taxonomy pairs."""
-    known = broadcast_bounded(pairs.where(F.col("tag").isNotNull()).select("tag").distinct())
+    known = pairs.where(F.col("tag").isNotNull()).select("tag").distinct()
     return counts.join(known, "tag", "left_anti")
 
 
 def category_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Attach every category listing each counted tag (a tag in two categories counts under both)."""
-    cats = broadcast_bounded(pairs.where(F.col("tag").isNotNull()).select("category", "tag").distinct())
+    cats = pairs.where(F.col("tag").isNotNull()).select("category", "tag").distinct()
     return counts.join(cats, "tag")
 
 

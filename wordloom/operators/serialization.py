@@ -101,13 +101,13 @@ def columns_from_registry(df: DataFrame, registry: DataFrame, columns: Sequence[
     """Parse JSON-text columns with the types recorded in a schema registry.
 
     The registry (``language, column_name, json_schema``) is small: one row per
-    language and column; its size is checked before it is read into the plan.
+    language and column; it is read into the plan.
     All languages present must record the same type for a column, since one
     column has one type; otherwise parse languages separately.
     """
-    from wordloom.sources.vocab import collect_bounded
+    from wordloom.sources.vocab import read_vocabulary
 
-    rows = collect_bounded(registry.select("column_name", "json_schema").distinct(), what="schema registry")
+    rows = read_vocabulary(registry.select("column_name", "json_schema").distinct())
     schemas: dict[str, set[str]] = {}
     for r in rows:
         schemas.setdefault(r["column_name"], set()).add(r["json_schema"])

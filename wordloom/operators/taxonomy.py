@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordloom.functions.arrays import string_array, tags_in
-from wordloom.sources.vocab import broadcast_bounded, collect_bounded
+from wordloom.sources.vocab import read_vocabulary
 
 Taxonomy = list[tuple[str, list[str]]]
 
@@ -24,12 +24,10 @@ Taxonomy = list[tuple[str, list[str]]]
 def load_taxonomy(tag_categories: DataFrame) -> Taxonomy:
     """The taxonomy as ``[(category, tags), ...]`` in ``position`` order.
 
-    A NULL tag list is read as empty. The table is a fixed-size vocabulary;
-    its size is checked before it becomes a constant of the plan.
+    A NULL tag list is read as empty. The table keeps its size
+    however many entries there are, and becomes a constant of the plan.
     """
-    rows = collect_bounded(
-        tag_categories.select("position", "category", "tags"), what="tag_categories"
-    )
+    rows = read_vocabulary(tag_categories.select("position", "category", "tags"))
     rows = sorted(rows, key=lambda r: (r["position"] is None, r["position"], r["category"]))
     return [(r["category"], [t for t in (r["tags"] or []) if t is not None]) for r in rows]
 
@@ -161,7 +159,7 @@ def with_profiles(entries: DataFrame, profiles: DataFrame) -> DataFrame:
     check, so the dictionary side is never shuffled. Entries without a profile
     get NULL ``categories`` and ``tag_order``.
     """
-    p = broadcast_bounded(profiles)
+    p = profiles
     cond = (entries["lang"] == p["language"]) & (entries["pos"] == p["part_of_speech"])
     return entries.join(p, cond, "left").drop("language", "part_of_speech")
 

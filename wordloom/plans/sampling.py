@@ -70,7 +70,7 @@ def sample_word_forms(spark: SparkSession, root: str, expected: int = 30, seed:
     ordered = sample.select(*SAMPLE_COLUMNS).repartition(1).sortWithinPartitions(*order)
     ordered.write.mode("overwrite").parquet(f"{target}/parquet")
     saved = spark.read.parquet(f"{target}/parquet")
-    write_single_file(saved, f"{target}/sample_word_forms.csv", "csv", order_by=order, small=True)
+    write_single_file(saved, f"{target}/sample_word_forms.csv", "csv", order_by=order)
     return saved
 
 

@@ -22,12 +22,12 @@ def apply_stage(spark: SparkSession, in_path: str, out_path: str, fn: Callable[[
     """
     source = read_stage(spark, in_path, langs=langs)
     if not per_language:
-        write_stage(fn(source), out_path)
+        write_stage(fn(source), out_path, langs=langs)
     else:
         if langs is None:
             langs = [r["lang"] for r in source.select("lang").distinct().collect()]
         for lang in langs:
-            write_stage(fn(source.where(F.col("lang") == lang)), out_path)
+            write_stage(fn(source.where(F.col("lang") == lang)), out_path, langs=[lang])
     return read_stage(spark, out_path, langs=langs)
 
 

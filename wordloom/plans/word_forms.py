@@ -217,9 +217,9 @@ def word_forms_as_text(spark: SparkSession, root: str, out: str | None = None) -
     target = out or fresh_dir(spark, "word_forms_csv")
     text = word_forms_text(read_entries(spark, root))
     write_csv(text, target)
-    from wordloom.sources.exports import CSV_READ_OPTIONS
+    from wordloom.sources.exports import read_csv
 
-    return spark.read.options(**CSV_READ_OPTIONS).schema(text.schema).csv(target)
+    return read_csv(spark, target, text.schema)
 
 
 def build_word_forms(spark: SparkSession, root: str, out: str | None = None, langs=None) -> DataFrame:
@@ -233,7 +233,7 @@ def build_word_forms(spark: SparkSession, root: str, out: str | None = None, lan
     if langs is not None:
         entries = entries.where(F.col("lang").isin(list(langs)))
     forms = word_forms(entries).select(*WORD_FORM_COLUMNS)
-    write_stage(forms, target)
+    write_stage(forms, target, langs=langs)
     return read_stage(spark, target, schema=forms.schema, langs=langs, columns=WORD_FORM_COLUMNS)
 
 

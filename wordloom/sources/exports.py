@@ -5,11 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # CSV options under which text round-trips: quotes escaped by doubling, no
 # trimming of outer spaces, newlines kept inside quoted cells, and NULL written
-# as \N so that it stays apart from the empty string.
+# as \N so that it stays apart from the empty string. A cell with the text \N gets
+# one more backslash, as do cells that differ from it by leading backslashes.
 NULL_TOKEN = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -30,6 +33,7 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+_ESCAPE = (r"^(\\+N)$", r"\\$1")
 JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -37,9 +41,19 @@ JSON_OPTIONS = {
 }
 
 
+def _change_text(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, by) for c in texts})
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_csv` or :func:`write_single_file` wrote, every cell as it was."""
+    return _change_text(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path), r"^\\(\\+N)$", "$1")
+
+
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite a multi-part CSV folder with headers. Array columns must be text first."""
-    w = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    w = _change_text(df, *_ESCAPE).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)
@@ -58,25 +72,21 @@ def write_single_file(
     fmt: str = "csv",
     order_by: Sequence[str] = (),
     options: dict | None = None,
-    small: bool = False,
 ) -> str:
     """Write ``df`` as exactly one file at ``path``, rows in ``order_by`` order.
 
-    The rows are range-sorted in parallel, then the sorted partitions are
-    concatenated in order by one writing task (a single file has a single
-    writer). The part file is moved to ``path`` with the Hadoop file system of
+    A single file has a single writer, which also sorts the rows, on disk if they
+    don't fit in memory. The part file is moved to ``path`` with the Hadoop file system of
     the target, so this works on any storage Spark writes to. ``path`` must
     not exist yet; the staging folder made here is removed afterwards.
-    ``small`` data (a bounded sample, a summary) skips the parallel range sort
-    and is shuffled into one task and sorted there.
     """
     opts = dict(CSV_WRITE_OPTIONS if fmt == "csv" else JSON_OPTIONS)
     opts.update(options or {})
-    if small:
-        single = df.repartition(1)
-        ordered = single.sortWithinPartitions(*order_by) if order_by else single
-    else:
-        ordered = (df.orderBy(*order_by) if order_by else df).coalesce(1)
+    ordered = df.repartition(1)
+    if order_by:
+        ordered = ordered.sortWithinPartitions(*order_by)
+    if fmt == "csv":
+        ordered = _change_text(ordered, *_ESCAPE)
     staging = f"{path}._staging-{uuid.uuid4().hex[:12]}"
     ordered.write.mode("errorifexists").options(**opts).format(fmt).save(staging)
     jvm, target, fs = _hadoop_fs(df, path)

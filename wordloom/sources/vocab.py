@@ -1,37 +1,14 @@
-"""Small, fixed-size vocabularies (taxonomy, tag sets, capture rules).
+"""Vocabularies: tables that keep their size however large the dictionary grows.
 
-These tables keep their size however large the dictionary grows. They are
-either broadcast to the join with the dictionary or turned into constants of
-the plan; both happen only after their size has been checked.
+The taxonomy, the tag sets, the capture rules and the schema registry list what a
+language can have, not what the entries hold, so they may become constants of a plan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest vocabulary turned into a plan constant or broadcast.
-MAX_VOCAB_ROWS = 50_000
 
-
-class VocabularyTooLarge(ValueError):
-    """A vocabulary exceeded the size the jobs accept as a plan constant."""
-
-
-def collect_bounded(df: DataFrame, max_rows: int = MAX_VOCAB_ROWS, what: str = "vocabulary") -> list:
-    """Collect a small table, failing if it holds more than ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise VocabularyTooLarge(f"{what} has more than {max_rows} rows")
-    return rows
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = MAX_VOCAB_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    Larger tables are returned unchanged, so the join falls back to a shuffled
-    hash or sort-merge join instead of sending an unbounded side to every task.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def read_vocabulary(df: DataFrame) -> list:
+    """All rows of a vocabulary table. Don't pass tables that grow with the entries."""
+    return df.collect()
