@@ -146,8 +146,10 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     @F.udf("string", useArrow=True)
     def cut(text: str | None, spans: list | None) -> str | None:
+        if text is None or not spans:
+            return text
         at, left = 0, []
-        for start, length in sorted(spans or []):
+        for start, length in sorted(spans):
             left.append(text[at:start])
             at = start + length
         return "".join([*left, text[at:]])
@@ -156,8 +158,7 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
         F.collect_list(F.struct("start", "length")).alias("_spans")
     )
     joined = docs.join(spans, docs["doc_id"] == spans["_doc"], "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans"))
-    return joined.withColumn("text", text).where("_spans is null or text rlike '\\\\S'").select(docs.columns)
+    return joined.withColumn("text", cut("text", "_spans")).where("_spans is null or text rlike '\\\\S'").select(docs.columns)
 
 
 def repeated_passages_of_documents(spark: SparkSession, root: str) -> DataFrame:
