@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.session import StepTables
+
 # Notices and titles by which licences are known, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": (
@@ -148,11 +150,14 @@ def scan_licences(files: DataFrame) -> DataFrame:
 
     schema = files.select(*names).schema.add("licence", "string").add("score", "double")
     own = files.select(*names, F.col("text").cast("string")).mapInArrow(scan, schema)
-    return inherit_licences(own)
+    return inherit_licences(StepTables(files.sparkSession, "licences").save(own))
 
 
 def inherit_licences(own: DataFrame) -> DataFrame:
-    """Fill missing ``licence`` values from licence files in the folders above ``path``."""
+    """Fill missing ``licence`` values from licence files in the folders above ``path``.
+
+    ``own`` is read several times, so pass a written table.
+    """
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     given = own.where(F.col("path").rlike(LICENCE_FILE) & F.col("licence").isNotNull())
     given = given.groupBy(folder.alias("folder")).agg(
