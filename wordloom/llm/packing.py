@@ -28,7 +28,7 @@ from wordloom.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 LOT_PIECES = 50_000
 # Words whose ids a Python worker remembers: bounds its memory, results don't depend on it.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 
 
 class WordIds(dict):

@@ -13,7 +13,7 @@ import xxhash
 
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Bounds the memory of the word cache of one Python worker; results don't depend on it.
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 1 << 18
 # Bounds the working memory when a very long text is hashed.
 _STRIDE = 1 << 15
 
