@@ -11,6 +11,7 @@ task. A lot of ``LOT_PIECES`` wastes a few sequences at most.
 
 from __future__ import annotations
 
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -29,32 +30,61 @@ SEQUENCE_TOKENS = 2048
 LOT_PIECES = 50_000
 # Words whose ids a Python worker remembers: bounds its memory, results don't depend on it.
 REMEMBERED_WORDS = 1 << 19
+# Below the first combining mark, text has one Unicode form and its letters are lower-cased one by one.
+_FIRST_MARK = "\u0300"
+
+
+def byte_symbols() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves, all other bytes for the
+    characters from U+0100 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = (b for b in range(256) if b not in visible)
+    return {b: b for b in visible} | {b: 0x100 + i for i, b in enumerate(hidden)}
 
 
 class WordIds(dict):
     """Token ids (little-endian, four bytes each) of chunks between white space.
 
-    For tokenizers that drop white space, ignore case and keep signs apart from
-    letters: such a chunk is encoded alike in every text.
+    For byte-level tokenizers that drop white space, ignore case and keep signs
+    apart from letters: such a chunk is encoded alike in every text. Words that
+    aren't met for a while are forgotten.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
         self._encode = tokenizer.encode
         self._merge = tokenizer.model.tokenize
+        self._symbols = byte_symbols()
+        self._earlier = {}
+
+    def _ids(self, chunk: bytes) -> bytes:
+        text = chunk.decode("utf-8", "surrogatepass")
+        if "<|" not in text:
+            if chunk.isascii() and (lower := chunk.lower()) != chunk:
+                return self[lower]
+            word = text.rstrip(string.punctuation)
+            if word[-1:].isalpha() and word[-1] < _FIRST_MARK:
+                if word != text:
+                    size = len(chunk) - len(text) + len(word)
+                    return self[chunk[:size]] + self[chunk[size:]]
+                lower = word.lower()
+                if lower.isalpha() and max(lower) < _FIRST_MARK:
+                    # Letters alone are one piece, which needs only merging.
+                    symbols = lower.encode().decode("latin-1").translate(self._symbols)
+                    found = [token.id for token in self._merge(symbols)]
+                    return struct.pack(f"<{len(found)}I", *found)
+        found = self._encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
 
     def __missing__(self, chunk: bytes) -> bytes:
-        if chunk.isascii() and b"<|" not in chunk and (lower := chunk.lower()) != chunk:
-            ids = self[lower]
-        elif chunk[-1:] in (b".", b",") and chunk[-2:-1].isalpha():
-            ids = self[chunk[:-1]] + self[chunk[-1:]]
-        else:
-            text = chunk.decode("utf-8", "surrogatepass")
-            # A word of a-z is one piece and needs no normalising.
-            plain = chunk.isascii() and chunk.isalpha()
-            found = [t.id for t in self._merge(text)] if plain else self._encode(text, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
-        if len(self) > REMEMBERED_WORDS:
+        ids = self._earlier.get(chunk)
+        if ids is None:
+            ids = self._ids(chunk)
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self._earlier = dict(self)
             self.clear()
         self[chunk] = ids
         return ids
