@@ -66,11 +66,11 @@ class WordIds(dict):
             if chunk.isascii() and (lower := chunk.lower()) != chunk:
                 return self[lower]
             word = text.rstrip(string.punctuation)
-            if word[-1:].isalpha() and word[-1] < _FIRST_MARK:
+            lower = word.lower()
+            if lower[-1:].isalpha() and lower[-1] < _FIRST_MARK:
                 if word != text:
                     size = len(chunk) - len(text) + len(word)
                     return self[chunk[:size]] + self[chunk[size:]]
-                lower = word.lower()
                 if lower.isalpha() and max(lower) < _FIRST_MARK:
                     # Letters alone are one piece, which needs only merging.
                     symbols = lower.encode().decode("latin-1").translate(self._symbols)
