@@ -32,22 +32,15 @@ def key_violations(forms: DataFrame, key=DB_FORM_KEY) -> DataFrame:
 def duplicate_groups(entries: DataFrame, id_col: str = "entry_id") -> DataFrame:
     """Groups of entries equal in every column but the id: ``keep_id, dup_ids, n_entries``.
 
-    First only ``(id, 96-bit content hash)`` is shuffled to count each hash
-    (partial counts per task, so even a group of copies holding a third of the
-    rows costs one row per task); then just the candidate rows are compared on
-    their full content, so hash collisions can never merge different entries
-    and the bulk of the table is never shuffled with its nested columns.
+    Rows are compared by the SHA-256 of their content as JSON, so only ids and
+    digests are shuffled, never the nested columns.
     """
-    content = [c for c in entries.columns if c != id_col]
-    hashed = entries.select(
-        id_col,
-        F.xxhash64(*content).alias("_h1"),
-        F.hash(*content).alias("_h2"),
-    )
-    repeated = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    candidates = hashed.join(repeated, ["_h1", "_h2"], "left_semi").select(id_col)
-    rows = entries.join(candidates, id_col, "left_semi")
-    groups = rows.groupBy(*content).agg(
+    content = F.to_json(F.struct(*[c for c in entries.columns if c != id_col]), {
+        "ignoreNullFields": "false",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    })
+    groups = entries.select(id_col, F.sha2(content, 256).alias("_digest")).groupBy("_digest").agg(
         F.count(F.lit(1)).alias("n_entries"), F.array_sort(F.collect_list(id_col)).alias("_ids")
     ).where(F.col("n_entries") > 1)
     return groups.select(
@@ -81,12 +74,12 @@ def cross_language_homographs(entries: DataFrame) -> DataFrame:
 
 def language_profile(entries: DataFrame) -> DataFrame:
     """Per language: entries, distinct words, forms, senses and inflection-only entries."""
-    form_of = F.exists("senses", lambda s: F.coalesce(F.array_contains(s["tags"], "form-of"), F.lit(False)))
+    form_of = F.exists(F.col("senses")["tags"], lambda tags: F.coalesce(F.array_contains(tags, "form-of"), F.lit(False)))
     return entries.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_entries"),
         F.countDistinct("word").alias("n_distinct_words"),
-        F.sum(array_len("forms").cast("bigint")).alias("n_forms"),
-        F.sum(array_len("senses").cast("bigint")).alias("n_senses"),
+        F.sum(array_len(F.col("forms")["head_nr"]).cast("bigint")).alias("n_forms"),
+        F.sum(array_len(F.col("senses")["tags"]).cast("bigint")).alias("n_senses"),
         F.sum(F.coalesce(form_of, F.lit(False)).cast("bigint")).alias("n_form_of_entries"),
     )
 
@@ -95,7 +88,7 @@ def ipa_coverage(entries: DataFrame) -> DataFrame:
     """Per language: forms, forms with a non-empty pronunciation, and their share."""
     n_ipa = F.size(F.filter(F.col("forms")["ipa"], lambda i: i.isNotNull() & (i != "")))
     per = entries.groupBy("lang").agg(
-        F.sum(array_len("forms").cast("bigint")).alias("n_forms"),
+        F.sum(array_len(F.col("forms")["ipa"]).cast("bigint")).alias("n_forms"),
         F.sum(F.coalesce(n_ipa, F.lit(0)).cast("bigint")).alias("n_ipa"),
     )
     return per.withColumn(
@@ -107,6 +100,6 @@ def relation_count(entries: DataFrame, columns=("synonyms", "antonyms", "derived
     """Per entry, the number of relation items over the relation columns (NULL counts 0)."""
     total = F.lit(0)
     for c in columns:
-        total = total + array_len(c)
+        total = total + array_len(F.col(c)["word"])
     return entries.select("entry_id", total.cast("int").alias("n_relations"))
 

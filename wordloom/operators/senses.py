@@ -74,9 +74,10 @@ def definitions(entries: DataFrame, separator: str = "\n\n", keep_tags: Sequence
     Entries whose senses are all ``form-of`` are dropped; entries with NULL or
     empty senses stay with ``""``. Sense order is kept.
     """
-    return entries.where(has_definition(F.col("senses"), keep_tags)).select(
+    senses = F.arrays_zip(F.col("senses")["glosses"].alias("glosses"), F.col("senses")["tags"].alias("tags"))
+    return entries.where(has_definition(senses, keep_tags)).select(
         "entry_id", "word", "lang", "pos",
-        definition_text(F.col("senses"), separator, keep_tags=keep_tags).alias("filtered_glosses"),
+        definition_text(senses, separator, keep_tags=keep_tags).alias("filtered_glosses"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.arrays import join_text
 from wordloom.operators import sampling as ops
 from wordloom.operators.forms import word_forms
-from wordloom.session import fresh_dir
+from wordloom.session import fresh_dir, materialize
 from wordloom.sources.exports import write_single_file
 from wordloom.sources.tables import read_entries
 
@@ -60,7 +60,8 @@ def sample_word_forms(spark: SparkSession, root: str, expected: int = 30, seed:
     """
     target = out or fresh_dir(spark, "sample_word_forms")
     entries = read_entries(spark, root)
-    fractions = ops.stratum_fractions(ops.entry_strata(entries), expected)
+    # Written first: Spark then knows their size and need not shuffle the rows to join them.
+    fractions = materialize(ops.stratum_fractions(ops.entry_strata(entries), expected), "fractions")
     pick = ops.sample_strata_exact if exact else ops.sample_strata
     args = (sample_rows(entries), fractions, expected, seed) if exact else (sample_rows(entries), fractions, seed)
     sample = pick(*args, ["entry_id", "form_idx", "form_tag"] if exact else ["entry_id", "form_idx"])

@@ -35,3 +35,19 @@ def publish_stage_union(spark: SparkSession, paths: Sequence[str], out: str,
                         columns: Sequence[str] | None = None) -> DataFrame:
     """Combine stage folders by column name and write the union once, outside any language tree."""
     return publish_union(spark, paths, out, columns)
+
+
+def publish_languages(spark: SparkSession, stage: DataFrame, out: str, union_name: str = "All") -> DataFrame:
+    """Publish the rows of all languages of ``stage`` as one table, ``{out}/{union_name}``.
+
+    ``out`` must lie outside the stage's own folder, so that a later scan of the stage
+    doesn't count rows twice. Publishing again replaces the table. Fails if the
+    published table hasn't as many rows as the stage.
+    """
+    target = f"{out}/{union_name}"
+    stage.write.mode("overwrite").parquet(target)
+    published = spark.read.schema(stage.schema).parquet(target)
+    expected, found = stage.count(), published.count()
+    if expected != found:
+        raise RuntimeError(f"{target} has {found} rows, its stage has {expected}")
+    return published
