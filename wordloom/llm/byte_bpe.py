@@ -27,7 +27,7 @@ from wordloom.sources.tables import read_table
 # Splits a text into pieces: contractions, words, numbers and signs with the space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces that a Python worker remembers: bounds its memory, results don't depend on it.
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 1 << 17
 _REMEMBERED_LENGTH = 64
 _NO_PAIR = 1 << 62
 # Children of a node of the segment tree: so few levels that short pieces have only the root.
