@@ -60,7 +60,8 @@ def test_token_counts_equal_library(spark, documents):
 def test_word_ids_equal_library():
     library = tokenizer("word_bpe_49k.json")
     known = packing.WordIds(library)
-    for text in strings(4, PARTS):
+    letters = [chr(i) + end for i in range(33, 0x300) for end in ("", ".", "a!")]
+    for text in [*strings(4, PARTS), *letters]:
         ids = b"".join(map(known.__getitem__, text.encode().split()))
         assert ids == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
