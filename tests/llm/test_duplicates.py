@@ -14,7 +14,7 @@ from wordloom.llm import matching, near_vectors
 from wordloom.llm.exact_duplicates import exact_duplicates, sha256, update_state
 from wordloom.llm.near_duplicates import near_duplicates
 from wordloom.llm.near_vectors import similar_vectors
-from wordloom.llm.passages import paragraphs, repeated_passages, without_repeats
+from wordloom.llm.passages import repeated_passages, without_repeats, word_bounds
 
 
 def components(nodes, links):
@@ -97,11 +97,11 @@ def test_similar_vectors(spark, monkeypatch, block):
         i: (degree[i], want[i], want[i] == i) for i in want}
 
 
-def test_paragraphs_cover_texts(documents):
+def test_word_bounds_cover_texts(documents):
     for text in filter(None, (r.text for r in documents.collect())):
-        found = paragraphs(text).tolist()
-        assert [a for a, _, _ in found] == [0, *(b for _, b, _ in found)][:-1] and found[-1][1] == len(text)
-        assert [len(text[a:b].encode().split()) for a, b, _ in found] == [n for _, _, n in found]
+        found = word_bounds(text).tolist()
+        assert found[-1] == len(text) and (found[0] == 0 or not text.encode().split())
+        assert [text[a:b].encode().split() for a, b in zip(found, found[1:])] == [[w] for w in text.encode().split()]
 
 
 def test_repeated_passages(spark, documents):
@@ -123,6 +123,26 @@ def test_repeated_passages(spark, documents):
         assert " ".join(words(9000 + i, 20)) in left[i] and passage[100:300] not in left[i]
 
 
+@pytest.mark.parametrize("sentence", [9, 3, 54])
+@pytest.mark.parametrize("stop", [".", "\u3002", ""])
+def test_repeated_passages_after_any_opening(spark, sentence, stop):
+    """54 words are found to the word, however they are punctuated and whatever stands before them."""
+    passage = " ".join(w + stop * (i % sentence == sentence - 1) for i, w in enumerate(words(7100, 54)))
+    texts = [f"{' '.join(words(8100 + n, n))}{end} {passage} {' '.join(words(8200 + n, 30))}".lstrip(". ")
+             for n, end in [(0, ""), (5, "."), (7, ""), (12, "."), (31, "")]]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, texts[r.doc_id][r.start : r.start + r.length].strip(), r.n_words, r.kept) for r in found) == [
+        (i, passage, 54, i == 0) for i in range(5)]
+
+
+def test_passages_with_a_changed_word(spark):
+    """Neither half of the passage is long enough alone."""
+    passage = words(7200, 45)
+    texts = [" ".join([*words(8300 + i, 20), *passage[:22], f"changed{i}", *passage[23:], *words(8400 + i, 20)]) for i in range(3)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.kept) for r in found) == [(0, 45, True), (1, 45, False), (2, 45, False)]
+
+
 def test_empty_tables(spark, no_documents):
     assert exact_duplicates(no_documents).count() == near_duplicates(no_documents).count() == 0
     assert repeated_passages(no_documents).count() == 0

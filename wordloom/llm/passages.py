@@ -1,11 +1,15 @@
-"""Passages that repeat across documents.
-
-Texts are cut into short paragraphs at line breaks and sentence ends, so that a
-passage pasted into the middle of a longer line is cut like its other copies.
-MinHash banding brings similar paragraphs together: two paragraphs of similarity
-s share one of ``BANDS`` bands of ``ROWS`` values with probability
-``1 - (1 - s**ROWS)**BANDS`` (98 % at 0.8, 99.9 % at 0.9). What meets is confirmed
-by exact Jaccard similarity and clustered by connected components.
+"""Passages that repeat across documents, wherever they stand in a text.
+
+A passage is found by its words alone, not by sentences or lines, so the text around
+it doesn't matter:
+
+1. Of any ``MARKS`` neighbouring shingles of ``MARK_WORDS`` words, the one with the
+   lowest hash is a *mark*. Texts that have ``RUN_WORDS`` words in common therefore
+   have a mark in common.
+2. Only around marks that repeat, every run of ``RUN_WORDS`` words is looked up among
+   all others. This is exact: all repeated runs are found, to the word.
+3. Repeated runs that overlap or touch are one passage, and so are runs with a few
+   changed words between them if they stand the same way in another copy.
 """
 
 from __future__ import annotations
@@ -14,92 +18,69 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.matching import similarity_groups
-from wordloom.llm.shingles import mix, seeds, shingles_in_order, word_hashes
+from wordloom.llm.shingles import shingles_in_order, word_hashes
 from wordloom.session import StepTables
 from wordloom.sources.tables import read_table
 
-BANDS, ROWS = 4, 2
-SHINGLE_WORDS, PERCENT = 5, 80
-# A paragraph has at least this many words, unless its text ends first.
-PARAGRAPH_WORDS = 12
+MARK_WORDS, MARKS = 8, 13
+RUN_WORDS = MARK_WORDS + MARKS - 1
+# So many changed words in a row don't end a passage.
+CHANGED_WORDS = 4
 # A repeated passage is reported from this many words on; less is a common phrase or a notice.
 PASSAGE_WORDS = 25
 
-_SALTS = seeds(BANDS * ROWS, 9000)[:, None]
 
-
-def paragraphs(text: str) -> np.ndarray:
-    """``start, end, words`` of each paragraph, one row each; together they cover the whole text."""
+def word_bounds(text: str) -> np.ndarray:
+    """Where each word begins, in characters, and the end of the text; white space belongs to the word before it."""
     letters = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    if not len(letters):
-        return np.empty((0, 3), np.int64)
     blank = (letters == 32) | (letters >= 9) & (letters <= 13)
-    after_blank = np.append(True, blank[:-1])
-    # A paragraph may start at a word after a line break or the end of a sentence.
-    begins = np.flatnonzero(after_blank & ~blank)
-    ends = np.flatnonzero(~after_blank & blank)
-    last = letters[ends - 1]
-    stops = (last == 46) | (last == 33) | (last == 63)
-    lines = np.append(0, np.cumsum(letters == 10))
-    follows = begins[1:]
-    count = len(follows)
-    may = np.flatnonzero(stops[:count] | (lines[follows] > lines[ends[:count]])) + 1
-    cuts, before = [], 0
-    for words in may.tolist():
-        if words - before >= PARAGRAPH_WORDS:
-            cuts.append(words)
-            before = words
-    at = np.concatenate(([0], begins[cuts], [len(letters)])) if cuts else np.array([0, len(letters)])
-    words = np.diff([0, *cuts, len(begins)])
+    begins = np.flatnonzero(np.append(True, blank[:-1]) & ~blank) if len(letters) else np.empty(0, np.int64)
+    bounds = np.append(begins, len(letters))
     if not text.isascii():
-        at = np.append(0, np.cumsum((letters & 0xC0) != 0x80))[at]
-    return np.column_stack([at[:-1], at[1:], words])
+        bounds = np.append(0, np.cumsum((letters & 0xC0) != 0x80))[bounds]
+    bounds[0] = 0 if len(begins) else bounds[0]
+    return bounds
 
 
-def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """``BANDS`` keys for each slice ``starts:ends`` of ``shingles``, one row each."""
-    slices = np.stack([starts, ends], axis=1).ravel()
-    salted = mix(np.append(shingles, np.uint64(0)) ^ _SALTS)
-    lowest = np.minimum.reduceat(salted, slices, axis=1)[:, ::2].reshape(BANDS, ROWS, -1)
-    key = np.full(lowest.shape[::2], 0, np.uint64)
-    for i in range(ROWS):
-        key = mix(key ^ lowest[:, i] ^ _SALTS[:BANDS])
-    return np.ascontiguousarray(key.T).view(np.int64)
+def marks(hashed: np.ndarray) -> np.ndarray:
+    """Numbers of the words at which the marks of a text of ``RUN_WORDS`` words or more begin."""
+    windows = np.lib.stride_tricks.sliding_window_view(shingles_in_order(hashed, MARK_WORDS), MARKS)
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The paragraphs of every text that are long enough to be compared."""
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs, rows, sets, contents, keys = [], [], [], [], []
+        docs, places, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            text = text.as_py() or ""
-            cut = paragraphs(text)
+            hashed = word_hashes(text.as_py())
+            if len(hashed) >= RUN_WORDS:
+                places.append(marks(hashed))
+                keys.append(shingles_in_order(hashed, MARK_WORDS)[places[-1]])
+                docs.append(np.full(len(places[-1]), doc))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(docs)), pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(keys).view(np.int64))],
+            ["doc_id", "place", "mark"],
+        )
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs of ``RUN_WORDS`` words that hold one of the marks at ``places``."""
+    for batch in batches:
+        for doc, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"]):
+            text = text.as_py()
             hashed = word_hashes(text)
-            to = np.cumsum(cut[:, 2])
-            cut = np.column_stack([np.arange(len(cut)), cut, to - cut[:, 2], to])[cut[:, 2] >= PARAGRAPH_WORDS]
-            if not len(cut):
+            if len(hashed) < RUN_WORDS:
                 continue
-            shingles = shingles_in_order(hashed, SHINGLE_WORDS)
-            keys.append(band_keys(shingles, cut[:, 4], cut[:, 5] - SHINGLE_WORDS + 1))
-            short = (shingles >> np.uint64(32)).astype(np.uint32)
-            docs += [doc] * len(cut)
-            rows.append(cut[:, :4])
-            for a, b in cut[:, 4:].tolist():
-                sets.append(xxhash.xxh3_128_digest(hashed[a:b].tobytes()))
-                contents.append(short[a : b - SHINGLE_WORDS + 1].tobytes())
-        if docs:
-            number, start, end, words = np.concatenate(rows).T
-            flat = pa.array(np.concatenate(keys).ravel())
+            near = np.unique(places.values.to_numpy()[:, None] - np.arange(MARKS))
+            near = near[(near >= 0) & (near <= len(hashed) - RUN_WORDS)]
+            bounds = word_bounds(text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(number), pa.array(start), pa.array(end), pa.array(words),
-                 pa.array(sets, pa.binary()), pa.array(contents, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)), flat)],
-                ["doc_id", "paragraph", "start", "end", "words", "set_id", "content", "keys"],
+                [pa.array(np.full(len(near), doc)), pa.array(near), pa.array(bounds[near]), pa.array(bounds[near + RUN_WORDS]),
+                 pa.array(shingles_in_order(hashed, RUN_WORDS)[near].view(np.int64))],
+                ["doc_id", "word", "start", "end", "run"],
             )
 
 
@@ -108,34 +89,38 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     One row for each occurrence: ``doc_id``, ``start`` and ``length`` in characters,
     ``n_words``, ``first_doc_id`` (the smallest document that has a part of it) and
-    ``kept``, true for the first occurrence. A passage is a run of neighbouring
-    paragraphs that each repeat. Rows without text or ``doc_id`` have no passages,
-    nor do paragraphs under ``PARAGRAPH_WORDS`` words at the end of a text.
+    ``kept``, true for the first occurrence. A-Z count as a-z, and any white space
+    between words is alike. Rows without text or ``doc_id`` have no passages.
     """
-    texts = docs.where("doc_id is not null").select(
+    texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
-    steps = StepTables(docs.sparkSession, "paragraphs")
-    parts = texts.mapInArrow(_describe, "doc_id long, paragraph long, start long, end long, words long, "
-                                        "set_id binary, content binary, keys array<long>")
-    parts = steps.save(parts.withColumn("item", F.monotonically_increasing_id()))
-    groups = similarity_groups(
-        parts.select("item", "set_id", (F.octet_length("content") / 4).alias("size"), "keys", "content"),
-        None, lambda content: np.unique(np.frombuffer(content, np.uint32)), PERCENT,
-    )
-    found = steps.save(groups.join(parts.select("item", "doc_id", "paragraph", "start", "end", "words"), "item"))
-    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"))
-    found = found.join(first, "component_id").withColumn("first_doc_id", F.col("first.doc_id")).withColumn(
-        "kept", F.struct("doc_id", "paragraph") == F.col("first")
+    steps = StepTables(docs.sparkSession, "passages")
+    marked = steps.save(texts.mapInArrow(_mark, "doc_id long, place int, mark long"))
+    # Written, so that the joins below can split the rows of a very common passage.
+    shared = steps.save(marked.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"))
+    places = marked.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    runs = steps.save(texts.join(places, "doc_id").mapInArrow(_runs, "doc_id long, word long, start long, end long, run long"))
+    steps.drop_older()
+    place = F.struct("doc_id", "word")
+    repeated = steps.save(runs.groupBy("run").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n")
+    ).where("n > 1").drop("n"))
+    kept = place == F.col("first")
+    copy = F.when(kept, F.col("last")).otherwise(F.col("first"))
+    found = runs.join(repeated, "run").select(
+        "doc_id", "word", "start", "end", kept.alias("kept"), copy["doc_id"].alias("copy_id"), copy["word"].alias("copy_word")
     )
-    place = F.row_number().over(Window.partitionBy("doc_id", "kept").orderBy("paragraph"))
-    runs = found.withColumn("run", F.col("paragraph") - place).groupBy("doc_id", "kept", "run").agg(
+    order = Window.partitionBy("doc_id", "kept").orderBy("word")
+    step, copy_step = (F.col(c) - F.lag(c).over(order) for c in ("word", "copy_word"))
+    longest = RUN_WORDS + CHANGED_WORDS
+    changed = (step <= longest) & (F.col("copy_id") == F.lag("copy_id").over(order)) & copy_step.between(RUN_WORDS, longest)
+    begins = F.when((step <= RUN_WORDS) | changed, 0).otherwise(1)
+    passages = found.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(order))
+    return passages.groupBy("doc_id", "kept", "passage").agg(
         F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"),
-        F.sum("words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"),
-    )
-    return runs.where(F.col("n_words") >= PASSAGE_WORDS).select(
-        "doc_id", "start", "length", "n_words", "first_doc_id", "kept"
-    )
+        (F.max("word") - F.min("word") + RUN_WORDS).alias("n_words"), F.min(F.when(F.col("kept"), F.col("doc_id")).otherwise(F.col("copy_id"))).alias("first_doc_id"),
+    ).where(F.col("n_words") >= PASSAGE_WORDS).select("doc_id", "start", "length", "n_words", "first_doc_id", "kept")
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
