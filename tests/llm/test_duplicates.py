@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from made_up import words
@@ -97,6 +98,30 @@ def test_similar_vectors(spark, monkeypatch, block):
         i: (degree[i], want[i], want[i] == i) for i in want}
 
 
+@pytest.fixture
+def task_rows(monkeypatch):
+    """Rows of the largest task of each comparison."""
+    found, apply = [], GroupedData.applyInArrow
+
+    def counted(self, *args):
+        found.append(max(r["count"] for r in self.count().collect()))
+        return apply(self, *args)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    return found
+
+
+def test_tasks_stay_small_for_large_groups_of_sets(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(matching, "BLOCK_SETS", 5)
+    monkeypatch.setattr(matching, "TASK_SETS", 20)
+    sets = [np.array([*range(20), 100 + i], np.uint32).tobytes() for i in range(60)]
+    items = spark.createDataFrame([(i, s, 21, [1], s) for i, s in enumerate(sets)],
+                                  "item long, set_id binary, size long, keys array<long>, content binary")
+    found = matching.similarity_groups(items, None, lambda content: np.frombuffer(content, np.uint32), 80)
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(60)}
+    assert len(task_rows) == 1 and task_rows[0] <= 120
+
+
 def test_word_bounds_cover_texts(documents):
     for text in filter(None, (r.text for r in documents.collect())):
         found = word_bounds(text).tolist()

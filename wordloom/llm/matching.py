@@ -71,6 +71,15 @@ def smallest_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return labels
 
 
+def task_count(groups: DataFrame, task_rows: int) -> int:
+    """Tasks for comparing ``groups`` of ``n`` rows in ``blocks`` blocks, so that each gets about ``task_rows``.
+
+    Where there are several blocks, a row is copied for each block that its own one meets.
+    """
+    copied = groups.agg(F.sum(F.col("n") * F.greatest(F.col("blocks") - 1, F.lit(1)))).first()[0]
+    return max(1, -(-(copied or 0) // task_rows))
+
+
 def similarity_groups(items: DataFrame, contents: DataFrame | None, as_set: Callable[[object], np.ndarray],
                       percent: int) -> DataFrame:
     """``item, component_id`` of the items that are similar to another item.
@@ -87,19 +96,19 @@ def similarity_groups(items: DataFrame, contents: DataFrame | None, as_set: Call
     distinct = near.groupBy("neighbourhood", "set_id").agg(
         F.min("item").alias("item"), F.first("size").alias("size"), *[F.first(c).alias(c) for c in kept]
     )
-    blocks = distinct.groupBy("neighbourhood").agg(
+    blocks = steps.save(distinct.groupBy("neighbourhood").agg(
         F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)).alias("blocks"),
-        F.count(F.lit(1)).alias("sets"),
-    )
+        F.count(F.lit(1)).alias("n"),
+    ).where("n > 1"))
     own = F.pmod(F.xxhash64("item"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = (
-        distinct.join(blocks.where("sets > 1"), "neighbourhood")
+        distinct.join(blocks, "neighbourhood")
         .select("neighbourhood", "item", *kept, "blocks", own.alias("own"), other.alias("other"))
         .where((F.col("own") != F.col("other")) | (F.col("blocks") == 1))
         .select("item", *kept, F.xxhash64("neighbourhood", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
     )
-    tasks = max(1, -(-near.count() // TASK_SETS))
+    tasks = task_count(blocks, TASK_SETS)
     if contents is not None:
         # Neither side is known to be small: never send one of them to all tasks.
         placed = placed.join(contents.hint("merge"), "item")
