@@ -122,6 +122,14 @@ def test_tasks_stay_small_for_large_groups_of_sets(spark, monkeypatch, task_rows
     assert len(task_rows) == 1 and task_rows[0] <= 120
 
 
+def test_tasks_stay_small_for_large_groups_of_vectors(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 5)
+    monkeypatch.setattr(near_vectors, "TASK_ROWS", 100)
+    copies = spark.createDataFrame([(i, [1.0, 2.0, 3.0], 0) for i in range(60)], "vec_id long, embedding array<double>, label int")
+    assert {(r.n_links, r.component_id) for r in similar_vectors(copies).collect()} == {(59, 0)}
+    assert len(task_rows) == 1 and task_rows[0] <= 400
+
+
 def test_word_bounds_cover_texts(documents):
     for text in filter(None, (r.text for r in documents.collect())):
         found = word_bounds(text).tolist()

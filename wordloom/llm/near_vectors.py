@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.lattice import nearest_points
+from wordloom.llm.matching import task_count
 from wordloom.llm.shingles import mix, seeds
 from wordloom.operators.components import connected_components
 from wordloom.session import StepTables
@@ -122,11 +123,11 @@ def similar_vectors(embeddings: DataFrame, min_cosine: float = 0.98) -> DataFram
     rows = placed.select("vec_id", "label", F.size("unit").alias("dimensions"), "unit", "cells",
                          F.posexplode(F.array_distinct("cells")).alias("at", "cell"))
     rows = rows.withColumn("table", F.floor((F.array_position("cells", F.col("cell")) - 1) / 2).cast("int")).drop("at")
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        *key, F.ceil(F.col("n") / BLOCK_VECTORS).alias("blocks")
-    )
+    sizes = steps.save(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        *key, "n", F.ceil(F.col("n") / BLOCK_VECTORS).alias("blocks")
+    ))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    met = rows.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).withColumn("other", other)
+    met = rows.join(sizes.drop("n"), key).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).withColumn("other", other)
     met = met.where((F.col("block") != F.col("other")) | (F.col("blocks") == 1)).withColumn(
         "group", F.xxhash64(*key, F.least("block", "other"), F.greatest("block", "other"))
     ).drop("other", "label", "dimensions")
@@ -147,7 +148,7 @@ def similar_vectors(embeddings: DataFrame, min_cosine: float = 0.98) -> DataFram
         some = np.flatnonzero((links > 0) | (first != ids))
         return pa.table({"vec_id": ids[some], "links": links[some], "first": first[some]})
 
-    tasks = max(1, -(-placed.count() * 2 * TABLES // TASK_ROWS))
+    tasks = task_count(sizes, TASK_ROWS)
     linked = steps.save(met.withColumn("task", F.pmod("group", F.lit(tasks))).groupBy("task").applyInArrow(
         compare, "vec_id long, links long, first long"
     ))
