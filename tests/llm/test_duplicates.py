@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from made_up import words
 from wordloom.llm import matching, near_vectors
+from wordloom.llm import near_duplicates as near_documents
 from wordloom.llm.exact_duplicates import exact_duplicates, sha256, update_state
 from wordloom.llm.near_duplicates import near_duplicates
 from wordloom.llm.near_vectors import similar_vectors
@@ -130,6 +132,13 @@ def test_tasks_stay_small_for_large_groups_of_vectors(spark, monkeypatch, task_r
     assert len(task_rows) == 1 and task_rows[0] <= 400
 
 
+def test_similar_documents_rarely_miss_each_other():
+    """At a similarity of 0.8, one pair in 10,000 at most has no chunk with so few differences."""
+    width = near_documents.WIDTH
+    chunk = sum(comb(width, n) * 0.2**n * 0.8 ** (width - n) for n in range(near_documents.ERRORS + 1))
+    assert (1 - chunk) ** near_documents.CHUNKS <= 1 / 10_000
+
+
 def test_word_bounds_cover_texts(documents):
     for text in filter(None, (r.text for r in documents.collect())):
         found = word_bounds(text).tolist()

@@ -7,7 +7,7 @@ signature is split into chunks. If two signatures differ at no more than
 chunk differs at ``ERRORS`` positions at most. All ways to leave out that many
 positions of each chunk are enumerated as search keys, so every such pair shares a
 key, and nearly every pair at a similarity of 0.8 does (all but one in 10,000; at
-0.85 all but one in 50,000). The pairs that meet are confirmed on their full sets.
+0.85 all but one in 300,000). The pairs that meet are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from wordloom.llm.shingles import minhash, mix, seeds, word_shingles
 from wordloom.session import StepTables
 from wordloom.sources.tables import read_table
 
-CHUNKS, WIDTH, ERRORS = 6, 5, 1
+CHUNKS, WIDTH, ERRORS = 7, 5, 1
 _KEPT = [list(x) for x in combinations(range(WIDTH), WIDTH - ERRORS)]
 _SALTS = seeds(CHUNKS * len(_KEPT), 5000).reshape(CHUNKS, len(_KEPT))
 
