@@ -134,6 +134,13 @@ def test_visible_text(spark):
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "", "<", "x", "<p", "x", "- x", "x", "", "a"]
 
 
+def test_labels_of_drawings_and_formulas():
+    page = """<p>Area <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn><mspace/></mrow><annotation>no</annotation></semantics></math>
+      of <svg viewBox="0 0 1 1"><title>no</title><desc>no</desc><defs/><style/><path d="M0"/><text>North</text><text>South</text>
+      <defs><text>no</text></defs></svg> end"""
+    assert visible_text(page) == "Area x=2 of North South end"
+
+
 def test_empty_tables(spark, no_documents):
     for frame in (byte_bpe.encode_texts(no_documents), token_counts.count_tokens(no_documents), packing.pack_texts(no_documents),
                   licences.scan_licences(no_documents.withColumn("path", F.lit("")))):

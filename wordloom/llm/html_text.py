@@ -31,7 +31,10 @@ _SPACE = " \t\n\r\f"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Their content is no markup.
 RAW = frozenset("script style iframe noembed noframes title textarea xmp".split())
-HIDDEN = frozenset("head script style title template noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+HIDDEN = frozenset("head script style title template noscript iframe noembed noframes datalist object audio video canvas".split())
+# Drawings and formulas: their labels are shown, these parts aren't.
+EMBEDDED = frozenset(["svg", "math"])
+UNSEEN_PARTS = frozenset("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
 # Blocks with an empty line around them, and other blocks.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCKS = SPACED | frozenset(
@@ -166,22 +169,30 @@ class _Renderer:
         if depth is not None:
             self.close(depth)
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str) -> bool:
+        """Begin an element; returns whether it can have content."""
+        embedded = any(self.tags[x] for x in EMBEDDED)
+        empty = tag in VOID or (embedded or tag in EMBEDDED) and attributes.endswith("/")
         for rule in (ENDED_BY.get(tag), _PARAGRAPH if tag in _ENDS_PARAGRAPH else None):
             while rule and (depth := self._innermost(*rule)) is not None:
                 self.close(depth)
-        if self.hidden_from is None and _hides(tag, attributes) and tag not in VOID:
+        if self.hidden_from is None and not empty and (_hides(tag, attributes) or embedded and tag in UNSEEN_PARTS):
             self.hidden_from = len(self.open)
         finish = self._enter(tag) if self.hidden_from is None else None
-        if tag not in VOID:
+        if not empty:
             self.open.append((tag, finish))
             self.tags[tag] += 1
+        return not empty
 
     def _enter(self, tag: str) -> Callable[[], None] | None:
         """Lay out the start of a visible element; returns what its end does."""
         flow = self.flows[-1]
         if tag == "br":
             flow.lines, flow.space = flow.lines + 1, False
+        if tag == "text":
+            # A label of a drawing stands apart from the others.
+            flow.space = True
+            return lambda: setattr(flow, "space", True)
         if tag in _CELLS and self.tables:
             self.flows.append(_Flow())
             return self._end_cell
@@ -240,8 +251,7 @@ def visible_text(page: str) -> str:
         if found["end"]:
             renderer.end(tag)
             continue
-        renderer.start(tag, found["attributes"])
-        if tag in RAW:
+        if renderer.start(tag, found["attributes"]) and tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.IGNORECASE).search(page, at)
             renderer.text(page[at : close.start() if close else len(page)])
             at = close.start() if close else len(page)
