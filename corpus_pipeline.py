@@ -9,7 +9,7 @@ from wordloom.llm import exact_duplicates, languages, near_duplicates, packing,
 from wordloom.session import StepTables
 from wordloom.sources.tables import read_table
 
-# Mean probability that a document's words must have in its language.
+# Mean probability that a document's words must have, each in its likeliest language.
 MIN_LANGUAGE_SCORE = 0.4
 
 
@@ -19,12 +19,12 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in one of the languages that the labelled documents teach.
+    """Documents in one or more of the languages that the labelled documents teach.
 
     Texts without letters go, and texts that are hardly in any of the languages.
     """
     found = languages.identify(docs, languages.fit_on(docs))
-    rejected = (F.col("lang_pred") == languages.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)
+    rejected = (F.col("lang_pred") == languages.UNKNOWN) | (F.col("known") < MIN_LANGUAGE_SCORE)
     return _without(docs, found.where(rejected))
 
 

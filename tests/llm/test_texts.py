@@ -147,6 +147,15 @@ def test_empty_tables(spark, no_documents):
         assert frame.count() == 0
 
 
+def test_pipeline_keeps_texts_in_several_languages(spark):
+    """Invented languages; the last text changes evenly between all three."""
+    kinds = {"aa": "aeioukmp", "bb": "äöüszrtg", "cc": "бвгджзик"}
+    rows = [(10 * i + n, made_up_language(k, i, 80), name) for n, (name, k) in enumerate(kinds.items()) for i in range(30)]
+    rows.append((999, " ".join(made_up_language(k, 900, 40) for k in kinds.values()), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
+
+
 def test_pipeline_stages(spark, documents):
     """Every stage takes odd rows and an empty table, and keeps the columns."""
     taught = documents.withColumn("lang", F.lit("xx"))

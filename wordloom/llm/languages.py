@@ -175,32 +175,35 @@ def fit_on(labelled: DataFrame) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every whole text.
+    """``doc_id, lang_pred, score, known`` of every whole text.
 
-    ``score`` is the mean probability of ``lang_pred`` over the words. A text that is
+    ``score`` is the mean probability of ``lang_pred`` over the words, and ``known``
+    that of each word's own likeliest language, high also for texts in several. A text that is
     NULL or has no letter, and every text if the model knows no language, is ``und``
-    with score 0.
+    with ``score`` and ``known`` 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def label(texts: list[str]) -> tuple[list[str], list[float]]:
+    def label(texts: list[str]) -> tuple[list[str], list[float], list[float]]:
         model = shared.value
         numbers = _Numbers()
         words = [np.fromiter(map(numbers.__getitem__, _WORD.findall(t.lower())), np.int64) for t in texts]
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        names, scores, known = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
         some = np.flatnonzero(lengths)
         if len(some) and model.labels:
             lengths = lengths[some]
             found = model.marginals(model.potentials(list(numbers))[np.concatenate(words)], lengths)
-            mean = np.add.reduceat(found, np.cumsum(lengths) - lengths) / lengths[:, None]
+            starts = np.cumsum(lengths) - lengths
+            mean = np.add.reduceat(found, starts) / lengths[:, None]
             names[some] = np.array(model.labels, object)[mean.argmax(axis=1)]
             scores[some] = np.clip(mean.max(axis=1), 0, 1)
-        return names.tolist(), scores.tolist()
+            known[some] = np.clip(np.add.reduceat(found.max(axis=1), starts) / lengths, 0, 1)
+        return names.tolist(), scores.tolist(), known.tolist()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores, waiting, chars = [], [], [], 0
+            names, scores, known, waiting, chars = [], [], [], [], 0
             for row, text in enumerate(batch["text"], 1):
                 waiting.append(text.as_py() or "")
                 chars += len(waiting[-1])
@@ -208,12 +211,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     found = label(waiting)
                     names += found[0]
                     scores += found[1]
+                    known += found[2]
                     waiting, chars = [], 0
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                              pa.array(known, pa.float64())], ["doc_id", "lang_pred", "score", "known"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double"
+        predict, "doc_id long, lang_pred string, score double, known double"
     )
 
 
