@@ -134,6 +134,12 @@ def test_visible_text(spark):
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "", "<", "x", "<p", "x", "- x", "x", "", "a"]
 
 
+def test_rows_with_cells_of_several_lines():
+    page = "<table><tr><td>Name<td>Place<td>Age<tr><td>Al<td>Old Road 1<br>Town<td>3<tr><td>Bo<td><ul><li>x<li>y</ul><td>44</table>"
+    assert visible_text(page).split("\n") == [
+        "Name  Place       Age", "Al    Old Road 1  3", "      Town", "Bo    - x         44", "      - y"]
+
+
 def test_labels_of_drawings_and_formulas():
     page = """<p>Area <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn><mspace/></mrow><annotation>no</annotation></semantics></math>
       of <svg viewBox="0 0 1 1"><title>no</title><desc>no</desc><defs/><style/><path d="M0"/><text>North</text><text>South</text>

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -107,9 +108,9 @@ _TO_SPACE = str.maketrans(dict.fromkeys(_SPACE, " "))
 
 
 def _aligned(rows: list[list[str]]) -> str:
-    """Cells in columns; cells of several lines stand below each other instead."""
+    """Cells in columns; a row takes as many lines as its longest cell."""
     if any("\n" in cell for row in rows for cell in row):
-        return "\n".join(cell for row in rows for cell in row if cell)
+        rows = [list(line) for row in rows for line in zip_longest(*(cell.split("\n") for cell in row), fillvalue="")]
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
