@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import textwrap
 
 import numpy as np
 import tiktoken
@@ -121,6 +122,21 @@ def test_licences_are_found_and_inherited(spark, documents):
     assert licences.scan_licences(documents.withColumn("path", F.col("doc_id").cast("string"))).count() == documents.count()
 
 
+def test_full_licences_and_headers_are_found():
+    """Licence files without a title, and headers in comments; the names are made up."""
+    finder = licences.NoticeFinder(1000, {})
+    for name, (text,) in licences.FULL_TEXTS.items():
+        assert finder.best(f"Copyright (c) 2020 Some Body\n\n{text}")[0] == name
+    for name, headers in licences.HEADERS.items():
+        for header in headers:
+            lines = textwrap.wrap(header, 70)
+            for comment in ("# " + "\n# ".join(lines), "/*\n" + "\n".join(lines) + "\n*/"):
+                assert finder.best(f"{comment}\n\nimport something\n" + "code = other(code)\n" * 50)[0] == name
+    # Like the Affero licence, which is the general one with another name and a few changes.
+    affero = licences.FULL_TEXTS["GPL-3.0"][0][200:].replace("GNU General", "GNU Affero General")
+    assert finder.best(f"GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\n{affero}")[0] == "AGPL-3.0"
+
+
 def test_visible_text(spark):
     page = """<!doctype html><title>no</title><style>no</style><h1>Head &amp; more</h1><p>One
       <b>bold</b> word<p>Second<br>line<ul><li>a<li>b<ol><li>x<li>y</ol></ul><div hidden>no<p>no</div>

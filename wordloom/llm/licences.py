@@ -2,7 +2,9 @@
 
 Notices in a text are compared with licence templates by the cosine of sparse
 TF-IDF vectors, with document frequencies counted over all files. A notice is one
-line, or a block of comment lines, which are read as one. Files that say nothing get
+line, a paragraph, or a block of comment lines, which are read as one. Whole texts and
+whole blocks are also compared with the full licence texts and the usual file headers,
+so that a licence is known without its title. Files that say nothing get
 the licence of the nearest folder above them that holds a licence file.
 """
 
@@ -12,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files as resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,6 +49,39 @@ TEMPLATES = {
     "CC0-1.0": ("CC0 1.0 Universal", "Dedicated to the public domain under CC0 1.0."),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by "
+    "the Free Software Foundation, either version {1} of the License, or (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You should have received a copy of the "
+    "GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>.",
+)
+# Headers of source files: the whole of each, and a first paragraph that stands alone.
+HEADERS = {
+    name: (_GNU_HEADER[0].format(*of), " ".join(_GNU_HEADER).format(*of))
+    for name, of in {
+        "GPL-2.0": ("General Public License", "2"), "GPL-3.0": ("General Public License", "3"),
+        "LGPL-3.0": ("Lesser General Public License", "3"), "AGPL-3.0": ("Affero General Public License", "3"),
+    }.items()
+} | {
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed "
+        "to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY "
+        "KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+}
+# Full texts, in files named by identifier.
+FULL_TEXTS = {
+    x.name.removesuffix(".txt"): (x.read_text("utf-8"),)
+    for x in sorted(resources("wordloom.llm").joinpath("licence_texts").iterdir(), key=lambda x: x.name)
+}
+# Every header and full text has one of these.
+_LEGAL = re.compile(r"licen[sc]e|warrant", re.IGNORECASE)
 MIN_COSINE = 0.8
 # A word of no template weighs as much as one that this share of the files has.
 OTHER_WORDS_SHARE = 0.01
@@ -53,7 +89,7 @@ LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _COMMENT = re.compile(r"\s*(?:#|//|/?\*|--|;|%)+/?")
-_VOCABULARY = frozenset(w for notices in TEMPLATES.values() for notice in notices for w in _WORD.findall(notice.lower()))
+_VOCABULARY = frozenset(w for known in (TEMPLATES, HEADERS, FULL_TEXTS) for notices in known.values() for notice in notices for w in _WORD.findall(notice.lower()))
 
 
 def document_frequencies(files: DataFrame) -> tuple[int, dict[str, int]]:
@@ -91,23 +127,34 @@ class NoticeFinder:
                     cues.add(word)
                     rest -= (vector[word] / norm) ** 2
         self._cues = frozenset(cues)
+        self._long = [(name, *self._vector(text)) for known in (HEADERS, FULL_TEXTS) for name, texts in known.items() for text in texts]
 
     def _vector(self, text: str) -> tuple[dict[str, float], float]:
         counts = Counter(_WORD.findall(text.lower()))
         vector = {w: n * self._weight.get(w, self._other) for w, n in counts.items()}
         return vector, math.sqrt(sum(x * x for x in vector.values())) or 1.0
 
+    def _closest(self, text: str, templates: list[tuple[str, dict[str, float], float]]) -> tuple[float, str]:
+        vector, norm = self._vector(text)
+        best = (0.0, "")
+        for name, template, length in templates:
+            few, many = sorted((vector, template), key=len)
+            shared = sum(x * many[w] for w, x in few.items() if w in many)
+            best = max(best, (round(shared / norm / length, 6), name))
+        return best
+
     def best(self, text: str) -> tuple[str | None, float]:
         """Identifier and cosine of the closest template, or ``None, 0`` below the least cosine."""
         best = (0.0, "")
         lower = text.lower()
         if any(cue in lower for cue in self._cues):
-            for notice in _notices(text):
+            for notice in (*_notices(text), *_blocks(text)):
                 if not self._cues.isdisjoint(_WORD.findall(notice.lower())):
-                    vector, norm = self._vector(notice)
-                    for name, template, length in self._templates:
-                        shared = sum(x * vector[w] for w, x in template.items() if w in vector)
-                        best = max(best, (round(shared / norm / length, 6), name))
+                    best = max(best, self._closest(notice, self._templates))
+        if _LEGAL.search(text):
+            for part in {text, *_blocks(text)}:
+                if _LEGAL.search(part):
+                    best = max(best, self._closest(part, self._long))
         return (best[1], min(best[0], 1.0)) if best[0] >= self._min else (None, 0.0)
 
 
@@ -128,6 +175,31 @@ def _notices(text: str) -> Iterator[str]:
         yield from block
 
 
+def _blocks(text: str) -> Iterator[str]:
+    """Paragraphs and comments of several lines, each as one line without comment signs."""
+    comment: list[str] = []
+    paragraph: list[str] = []
+    inside = False
+    for line in [*text.split("\n"), ""]:
+        sign = _COMMENT.match(line)
+        inside = inside or line.lstrip().startswith("/*")
+        words = line[sign.end() :] if sign else line
+        if words.strip():
+            paragraph.append(words)
+        elif paragraph:
+            if len(paragraph) > 1:
+                yield " ".join(paragraph)
+            paragraph = []
+        if sign or inside:
+            comment.append(words)
+        elif comment:
+            yield " ".join(comment)
+            comment = []
+        inside = inside and "*/" not in line
+    if comment:
+        yield " ".join(comment)
+
+
 def scan_licences(files: DataFrame) -> DataFrame:
     """The licence of each row of ``files`` (``path``, ``text``), with all other columns but ``text``.
 
