@@ -78,7 +78,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             near = near[(near >= 0) & (near <= len(hashed) - RUN_WORDS)]
             bounds = word_bounds(text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(near), doc)), pa.array(near), pa.array(bounds[near]), pa.array(bounds[near + RUN_WORDS]),
+                [pa.array(np.full(len(near), doc)), *(pa.array(x.astype(np.int32)) for x in (near, bounds[near], bounds[near + RUN_WORDS])),
                  pa.array(shingles_in_order(hashed, RUN_WORDS)[near].view(np.int64))],
                 ["doc_id", "word", "start", "end", "run"],
             )
@@ -100,7 +100,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Written, so that the joins below can split the rows of a very common passage.
     shared = steps.save(marked.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"))
     places = marked.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    runs = steps.save(texts.join(places, "doc_id").mapInArrow(_runs, "doc_id long, word long, start long, end long, run long"))
+    runs = steps.save(texts.join(places, "doc_id").mapInArrow(_runs, "doc_id long, word int, start int, end int, run long"))
     steps.drop_older()
     place = F.struct("doc_id", "word")
     repeated = steps.save(runs.groupBy("run").agg(
@@ -118,8 +118,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     begins = F.when((step <= RUN_WORDS) | changed, 0).otherwise(1)
     passages = found.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(order))
     return passages.groupBy("doc_id", "kept", "passage").agg(
-        F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"),
-        (F.max("word") - F.min("word") + RUN_WORDS).alias("n_words"), F.min(F.when(F.col("kept"), F.col("doc_id")).otherwise(F.col("copy_id"))).alias("first_doc_id"),
+        F.min("start").cast("long").alias("start"), (F.max("end") - F.min("start")).cast("long").alias("length"),
+        (F.max("word") - F.min("word") + RUN_WORDS).cast("long").alias("n_words"), F.min(F.when(F.col("kept"), F.col("doc_id")).otherwise(F.col("copy_id"))).alias("first_doc_id"),
     ).where(F.col("n_words") >= PASSAGE_WORDS).select("doc_id", "start", "length", "n_words", "first_doc_id", "kept")
 
 
