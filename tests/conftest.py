@@ -5,16 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
+from datasets import data_dir
 from pyspark.sql import SparkSession
 
-TABLES = ("lex_entries", "dump_lines", "tag_categories", "tag_sets", "capture_rules")
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,12 +36,3 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return data_dir("sf0.01")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the dataset tables registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

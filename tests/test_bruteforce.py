@@ -10,7 +10,7 @@ from bruteforce import (
     ordered_hits, parse_line, profiles, word_forms,
 )
 from compare import norm
-from conftest import data_dir
+from datasets import data_dir
 
 from wordloom.plans import capture, dump, inventory, profiles as profile_jobs, quality, word_forms as wf_jobs
 

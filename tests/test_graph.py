@@ -7,7 +7,7 @@ import collections
 import numpy as np
 import pytest
 from bruteforce import RELATIONS, load
-from conftest import data_dir
+from datasets import data_dir
 
 from wordloom.operators.components import connected_components
 from wordloom.operators.relations import word_links

@@ -7,7 +7,7 @@ import os
 import pytest
 from builders import GOLDEN, entries_df
 from compare import spark_rows
-from conftest import data_dir
+from datasets import data_dir
 from pyspark.sql import functions as F
 
 from wordloom.operators.dump import parse_lines
