@@ -7,10 +7,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wordloom.llm import conversation_trie
-from wordloom.llm.double_array import FREE, ROOT, DoubleArray
+from wordloom.llm.double_array import FREE, ROOT, DoubleArray, dense_ids
 
 COLUMNS = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
 
@@ -30,6 +31,15 @@ def test_double_array():
         assert (trie.follow(np.full(len(ids), node), np.array(ids)) == FREE).all()
 
 
+def test_arrays_stay_short():
+    """5,000 beginnings with one to three children each, some of which occur everywhere."""
+    rng = random.Random(5)
+    known = sorted({(f"first {i}", rng.choice(["yes", "no", f"own {i} {j}"]), f"last {i} {j}") for i in range(5000) for j in range(3)})
+    lengths = np.full(len(known), 3)
+    trie = DoubleArray(dense_ids(pa.array([x for s in known for x in s]), lengths), lengths)
+    assert len(trie.check) < 3 * len(np.unique(trie.nodes))
+
+
 def plain_nodes(conversations):
     """``conversations``: a list of (role, text) for each id."""
     members = defaultdict(list)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.double_array import FREE, ROOT, DoubleArray
+from wordloom.llm.double_array import FREE, ROOT, DoubleArray, dense_ids
 from wordloom.session import StepTables
 
 # Turns of the different conversations in one shard, about.
@@ -95,7 +95,7 @@ def _shard_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     paths = table["path"].to_pylist()
     lengths = np.fromiter(map(len, paths), np.int64, len(paths)) // DIGEST_BYTES
     turns = pa.FixedSizeBinaryArray.from_buffers(pa.binary(DIGEST_BYTES), int(lengths.sum()), [None, pa.py_buffer(b"".join(paths))])
-    trie = DoubleArray(turns.dictionary_encode().indices.to_numpy().astype(np.int64), lengths)
+    trie = DoubleArray(dense_ids(turns, lengths), lengths)
     nodes, size = trie.nodes, len(trie.check)
     ends = np.full(len(paths), ROOT)
     ends[lengths > 0] = nodes[np.cumsum(lengths)[lengths > 0] - 1]

@@ -7,25 +7,36 @@ should be dense, that is numbered without large gaps.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 ROOT, FREE = 0, -1
 # Free places tried for a node with several children before they go to the end.
 TRIES = 16
 
 
+def dense_ids(elements: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """Numbers for the elements of sorted sequences, by first appearance: first elements first, then second ones."""
+    by_depth = np.argsort(np.arange(len(elements)) - np.repeat(np.cumsum(lengths) - lengths, lengths), kind="stable")
+    ids = np.empty(len(elements), np.int64)
+    ids[by_depth] = elements.take(pa.array(by_depth)).dictionary_encode().indices.to_numpy()
+    return ids
+
+
 class DoubleArray:
     """A trie of sequences of ids, packed level by level.
 
     ``ids`` holds the sequences one after another, ``lengths`` the length of each. Sequences
     with a common beginning must be neighbours, as in sorted order. ``nodes`` tells the node
-    that each element of ``ids`` leads to.
+    that each element of ``ids`` leads to. The arrays stay short if most nodes have children with
+    neighbouring ids; :func:`dense_ids` gives such ids.
     """
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray):
         self.base = np.zeros(len(ids) + 2, np.int64)
         self.check = np.full(len(ids) + 2, FREE)
         self.check[ROOT] = ROOT
-        self._lowest = ROOT + 1
+        # The lowest place that may be free, and the one from which all are.
+        self._lowest = self._end = ROOT + 1
         self.nodes = np.zeros(len(ids), np.int64)
         starts = np.cumsum(lengths) - lengths
         alive, at, depth = np.flatnonzero(lengths > 0), np.full(len(lengths), ROOT), 0
@@ -45,17 +56,22 @@ class DoubleArray:
         return np.where(within & (self.check[found * within] == nodes), found, FREE)
 
     def _free(self, count: int) -> np.ndarray:
-        free = self._lowest + np.flatnonzero(self.check[self._lowest :] == FREE)
-        if len(free) < count:
-            self._grow(len(self.check) + count)
-            return self._free(count)
-        self._lowest = int(free[0])
-        return free[:count]
+        """The lowest ``count`` free places, searched in parts of growing length."""
+        length = 4 * count + 64
+        while True:
+            free = self._lowest + np.flatnonzero(self.check[self._lowest : self._lowest + length] == FREE)
+            if len(free) >= count:
+                self._lowest = int(free[0])
+                return free[:count]
+            if self._lowest + length >= len(self.check):
+                self._grow(len(self.check) + count)
+            length *= 2
 
     def _grow(self, size: int) -> None:
-        more = max(size, len(self.check) * 5 // 4) - len(self.check)
-        self.base = np.append(self.base, np.zeros(more, np.int64))
-        self.check = np.append(self.check, np.full(more, FREE))
+        if size > len(self.check):
+            more = max(size, len(self.check) * 5 // 4) - len(self.check)
+            self.base = np.append(self.base, np.zeros(more, np.int64))
+            self.check = np.append(self.check, np.full(more, FREE))
 
     def _insert(self, parent: np.ndarray, by: np.ndarray) -> None:
         """Add children to nodes that have none yet; those of one node are neighbours."""
@@ -64,16 +80,17 @@ class DoubleArray:
         for start, size in zip(first[count > 1].tolist(), count[count > 1].tolist()):
             away = by[start : start + size] - by[start : start + size].min()
             span = int(away.max()) + 1
-            for place in self._free(TRIES).tolist():
-                if place + span <= len(self.check) and (self.check[place + away] == FREE).all():
-                    break
-            else:
-                place = len(self.check)
-                self._grow(place + span)
+            places = self._free(TRIES)
+            self._grow(int(places[-1]) + span)
+            fits = (self.check[places[:, None] + away] == FREE).all(axis=1)
+            place = int(places[fits.argmax()]) if fits.any() else self._end
+            self._grow(place + span)
             self.base[parent[start]] = place + away[0] - by[start]
             self.check[place + away] = parent[start]
+            self._end = max(self._end, place + span)
         single = first[count == 1]
         if len(single):
             places = self._free(len(single))
             self.base[parent[single]] = places - by[single]
             self.check[places] = parent[single]
+            self._end = max(self._end, int(places[-1]) + 1)
