@@ -55,8 +55,8 @@ def test_read_jsonl_with_fixed_schema(spark, tmp_path):
     df = read_entries_jsonl(spark, str(path))
     rows = df.collect()
     assert len(rows) == 3
-    assert sum(1 for r in rows if r["_corrupt_record"] is not None) == 1
-    assert {r["word"] for r in rows if r["_corrupt_record"] is None} == {"a", "c"}
+    assert [r["bad_line"] for r in rows if r["bad_line"] is not None] == ['{"word": "b", "lang"']
+    assert {r["word"]: r["extra"] for r in rows if r["bad_line"] is None} == {"a": {}, "c": {"Word": '"C"'}}
 
 
 def test_assign_entry_ids_is_stable(spark):

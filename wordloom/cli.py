@@ -14,10 +14,10 @@ import argparse
 import inspect
 
 from wordloom.plans import (
-    capture, dump, inventory, profiles, quality, relations, sampling, senses, serialization, word_forms,
+    capture, dump, inventory, lookup, profiles, quality, relations, sampling, senses, serialization, structure, word_forms,
 )
 
-MODULES = (word_forms, inventory, senses, sampling, profiles, capture, quality, relations, dump, serialization)
+MODULES = (word_forms, inventory, senses, sampling, profiles, capture, quality, lookup, relations, dump, structure, serialization)
 
 
 def jobs() -> dict:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordloom.functions.arrays import string_array, tags_in
+from wordloom.functions.json_values import parse, storable
 from wordloom.sources.vocab import read_vocabulary
 
 Taxonomy = list[tuple[str, list[str]]]
@@ -85,20 +86,56 @@ def taxonomy_pairs(tag_categories: DataFrame) -> DataFrame:
     )
 
 
+def _categories(content: str | None) -> list[dict] | None:
+    """The categories of a taxonomy file in their order, or None if it isn't one."""
+    try:
+        value = parse(content)
+    except ValueError:
+        return None
+    if type(value) is not dict:
+        return None
+    for tags in value.values():
+        if tags is not None and not (type(tags) is list and all(tag is None or type(tag) is str for tag in tags)):
+            return None
+    return [
+        {"category": storable(name), "tags": tags and [tag and storable(tag) for tag in tags]} for name, tags in value.items()
+    ]
+
+
+def taxonomies_from_json(files: DataFrame) -> DataFrame:
+    """``file_name, categories`` of taxonomy files (``file_name, content``), one row for each.
+
+    A file is one JSON object that gives each category a list of tags, or null. ``categories`` lists them in
+    the order of the file; of a repeated name the last list counts, at the first one's place. It is NULL for
+    any other content, as a file with an error is rejected whole.
+    """
+    categories = F.udf(_categories, "array<struct<category:string,tags:array<string>>>", useArrow=True)
+    return files.select("file_name", categories("content").alias("categories"))
+
+
+def pairs_of_taxonomies(taxonomies: DataFrame) -> DataFrame:
+    """``file_name, category_idx, category, tag``: each distinct tag of each category.
+
+    A category without tags has one row, with ``tag`` NULL.
+    """
+    each = taxonomies.select("file_name", F.posexplode("categories").alias("at", "c"))
+    return each.select(
+        "file_name", (F.col("at") + 1).alias("category_idx"), F.col("c.category").alias("category"),
+        F.explode_outer(F.array_distinct(F.array_compact("c.tags"))).alias("tag"),
+    )
+
+
 def read_taxonomy_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a taxonomy stored as one JSON object ``{category: [tags]}``.
 
     Gives the shape of ``tag_categories`` (``category, position, tags``) with
-    positions in file order. Invalid JSON is an error.
+    positions in file order. Any other content is an error.
     """
-    text = spark.read.text(path, wholetext=True)
-    parsed = text.select(
-        F.from_json("value", T.MapType(T.StringType(), T.ArrayType(T.StringType())),
-                    {"mode": "FAILFAST"}).alias("m")
-    )
-    return parsed.select(F.posexplode("m").alias("pos0", "category", "tags")).select(
-        "category", (F.col("pos0") + 1).cast("int").alias("position"), "tags"
-    )
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+    error = F.raise_error(F.concat(F.lit("not a taxonomy: "), "file_name"))
+    return taxonomies_from_json(files).select(
+        F.posexplode(F.coalesce("categories", error)).alias("at", "c")
+    ).select("c.category", (F.col("at") + 1).alias("position"), "c.tags")
 
 
 def relevant_profiles(tag_sets: DataFrame, tag_categories: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from wordloom.operators import inventory as inv
 from wordloom.operators.combine import natural_outer_merge as merge_tables
 from wordloom.operators.combine import outer_join
+from wordloom.operators.taxonomy import pairs_of_taxonomies, taxonomies_from_json
 from wordloom.operators.taxonomy import taxonomy_pairs as pairs_of
 from wordloom.session import fresh_dir
 from wordloom.sources.stages import read_stage, write_stage
-from wordloom.sources.tables import read_entries, read_tag_categories
+from wordloom.sources.tables import read_entries, read_tag_categories, read_taxonomy_files
 
 # DuckDB SQL: one row per form and distinct non-NULL tag, with the entry's lang and pos.
 FORM_TAGS_CTE = """
@@ -195,6 +196,39 @@ FROM tag_categories, LATERAL (SELECT unnest(CASE WHEN len(list_distinct(tags)) >
 """
 
 
+def read_taxonomy_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The taxonomies that users keep as JSON files, as (file_name, category_idx, category, tag).
+
+    A file with an error is rejected whole and stops no other. The names of such files are written as text to
+    ``rejected`` in the output folder.
+    """
+    target = out or fresh_dir(spark, "taxonomies")
+    taxonomies = taxonomies_from_json(read_taxonomy_files(spark, root))
+    taxonomies.where("categories is null").select("file_name").write.mode("overwrite").text(f"{target}/rejected")
+    return pairs_of_taxonomies(taxonomies)
+
+
+# DuckDB SQL of the same result; a name that occurs twice in a file is found at its first place.
+READ_TAXONOMY_JSON_SQL = """
+WITH doc AS (
+  SELECT file_name, content::JSON AS doc FROM taxonomy_files WHERE json_valid(content) AND json_type(content) = 'OBJECT'),
+each AS (SELECT file_name, key AS category, value, id FROM doc, json_each(doc)),
+placed AS (
+  SELECT file_name, category, arg_max(value, id) AS value, min(id) AS first FROM each GROUP BY ALL),
+bad AS (
+  SELECT DISTINCT file_name FROM placed
+  WHERE json_type(value) NOT IN ('ARRAY', 'NULL')
+     OR (json_type(value) = 'ARRAY' AND NOT coalesce(list_bool_and(list_transform(
+           json_extract(value, '$[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true))),
+numbered AS (
+  SELECT file_name, category, row_number() OVER (PARTITION BY file_name ORDER BY first)::INTEGER AS category_idx,
+         list_distinct(list_filter(CASE json_type(value) WHEN 'ARRAY' THEN value::VARCHAR[] END, lambda t: t IS NOT NULL)) AS tags
+  FROM placed ANTI JOIN bad USING (file_name))
+SELECT file_name, category_idx, category, t AS tag
+FROM numbered, LATERAL (SELECT unnest(CASE WHEN len(tags) > 0 THEN tags ELSE [NULL] END) AS t) s
+"""
+
+
 def word_tags(spark: SparkSession, root: str) -> DataFrame:
     """Per entry, the sorted set of all tags used by any of its forms (``[]`` if none)."""
     entries = read_entries(spark, root)

@@ -42,3 +42,8 @@ def read_tag_sets(spark: SparkSession, root: str) -> DataFrame:
 def read_capture_rules(spark: SparkSession, root: str) -> DataFrame:
     """User rules that pick forms by scope and required tags (table ``capture_rules``)."""
     return read_table(spark, root, "capture_rules")
+
+
+def read_taxonomy_files(spark: SparkSession, root: str) -> DataFrame:
+    """Taxonomies that users keep as JSON, one row for each file (table ``taxonomy_files``)."""
+    return read_table(spark, root, "taxonomy_files")
