@@ -322,7 +322,7 @@ def test_merge_dump_updates(spark, scale, tmp_path):
     assert all(r["entry_id"] > top for r in new_rows)
     assert len({r["entry_id"] for r in got}) == len(got)
     assert all(r["date_added"] == as_of and r["date_edited"] == as_of for r in new_rows)
-    report = {(r["lang"], r["change"]): r["n_entries"] for r in dump.entry_change_report(spark, root, as_of).collect()}
+    report = {(r["lang"], r["change"]): r["n_entries"] for r in dump.entry_change_report(spark, root).collect()}
     totals = collections.Counter((r["lang"], r["change"]) for r in got)
     assert report == dict(totals)
 

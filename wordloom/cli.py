@@ -14,10 +14,11 @@ import argparse
 import inspect
 
 from wordloom.plans import (
-    capture, dump, inventory, lookup, profiles, quality, relations, sampling, senses, serialization, structure, word_forms,
+    capture, dump, inventory, lookup, profiles, quality, relations, sampling, senses, serialization, structure, updates,
+    word_forms,
 )
 
-MODULES = (word_forms, inventory, senses, sampling, profiles, capture, quality, lookup, relations, dump, structure, serialization)
+MODULES = (word_forms, inventory, senses, sampling, profiles, capture, quality, lookup, relations, dump, structure, updates, serialization)
 
 
 def jobs() -> dict:

@@ -61,3 +61,8 @@ def array_len(arr: Column | str) -> Column:
     """Number of elements; NULL arrays count 0 whatever the session's ANSI setting."""
     col = F.col(arr) if isinstance(arr, str) else arr
     return F.when(col.isNull(), F.lit(0)).otherwise(F.size(col))
+
+
+def repeated_values(arr: Column) -> Column:
+    """The distinct non-NULL elements that occur more than once."""
+    return F.array_distinct(F.filter(arr, lambda x, i: F.array_position(arr, x) <= i))

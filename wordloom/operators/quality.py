@@ -2,21 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.arrays import array_len
+from wordloom.functions.arrays import array_len, repeated_values
 
 DB_FORM_KEY = ("entry_id", "word", "pos", "form")
 
 
-def key_counts(forms: DataFrame, key=DB_FORM_KEY) -> DataFrame:
-    """Each form row with ``n_rows``: how many forms share its key (NULL equal to NULL).
+def _bad_key(form: Column, repeated: Column) -> Column:
+    """Why the key of a form is rejected, or NULL."""
+    null_part = form.isNull()
+    for c in DB_FORM_KEY[:-1]:
+        null_part = null_part | F.col(c).isNull()
+    return F.when(null_part, "null_key").when(F.array_contains(repeated, form), "duplicate_key")
 
-    One shuffle by key; the key starts with the entry id, so keys spread
-    evenly and no key can gather more than one entry's forms.
+
+def checked_word_forms(entries: DataFrame) -> DataFrame:
+    """Every form as a row of the relational table ``word_forms``, with the ``reason`` to reject it, or NULL.
+
+    A key (``entry_id, word, pos, form``) must have all parts and belong to no other form. Ids of entries are
+    unique, so keys can only repeat inside an entry's own row, and nothing is shuffled to find them.
+    """
+    fields = ("form", "head_nr", "ipa", "roman", "source", "tags")
+    names = F.col("forms")["form"]
+    rows = entries.where(F.size("forms") > 0).select(
+        *DB_FORM_KEY[:-1], repeated_values(names).alias("repeated"),
+        F.explode(F.arrays_zip(*[F.col("forms")[f].alias(f) for f in fields])).alias("f"),
+    )
+    return rows.select(
+        *DB_FORM_KEY[:-1], "f.form", F.col("f.head_nr").cast("string").alias("head_nr"), "f.ipa", "f.roman", "f.source", "f.tags",
+        _bad_key(F.col("f.form"), F.col("repeated")).alias("reason"),
+    )
+
+
+def rejected_keys(entries: DataFrame) -> DataFrame:
+    """One row per key that :func:`checked_word_forms` rejects, with ``reason`` and ``n_rows``.
+
+    An entry without forms counts as one form that is NULL. Keys are counted inside the entry's own row.
     """
-    return forms.withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    names = F.when(F.size("forms") > 0, F.col("forms")["form"]).otherwise(F.array(F.lit(None).cast("string")))
+    keyed = entries.select(*DB_FORM_KEY[:-1], names.alias("names")).select("*", repeated_values(F.col("names")).alias("repeated"))
+    keys = keyed.select("*", F.explode(F.array_distinct("names")).alias("form"))
+    n_rows = F.size(F.filter("names", lambda x: x.eqNullSafe(F.col("form")))).cast("long")
+    return keys.select(*DB_FORM_KEY, _bad_key(F.col("form"), F.col("repeated")).alias("reason"), n_rows.alias("n_rows")).where("reason is not null")
 
 
 def key_violations(forms: DataFrame, key=DB_FORM_KEY) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators.capture import load_rules, matching_rules, rule_slots
+from wordloom.operators.capture import Rule, load_rules, matching_rules, rule_slots
 from wordloom.operators.forms import word_forms
 from wordloom.operators.senses import definition_text, has_definition
 from wordloom.session import fresh_dir
-from wordloom.sources.exports import CSV_WRITE_OPTIONS
+from wordloom.sources.exports import write_csv
 from wordloom.sources.tables import read_capture_rules, read_entries
 
 
@@ -42,29 +42,35 @@ FROM f JOIN capture_rules c
 """
 
 
+def flashcards(entries: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``entry_id, lang, pos, front, back, slots`` of every entry with a definition, each made inside its row."""
+    senses = F.arrays_zip(F.col("senses")["glosses"].alias("glosses"), F.col("senses")["tags"].alias("tags"))
+    forms = F.arrays_zip(F.col("forms")["form"].alias("form"), F.col("forms")["tags"].alias("tags"))
+    return entries.where(has_definition(senses)).select(
+        "entry_id", "lang", "pos", F.col("word").alias("front"), definition_text(senses).alias("back"),
+        rule_slots(rules, F.col("lang"), F.col("pos"), forms).alias("slots"),
+    ).where(F.col("back") != "")
+
+
+def write_cards(cards: DataFrame, target: str) -> DataFrame:
+    """Write ``cards`` as a table and as one CSV file with one header per language, slots as JSON text.
+
+    One file per language needs one writer per language. Returns the table.
+    """
+    cards.write.mode("overwrite").parquet(f"{target}/parquet")
+    saved = cards.sparkSession.read.schema(cards.schema).parquet(f"{target}/parquet")
+    by_language = saved.withColumn("slots", F.to_json("slots")).repartition("lang").sortWithinPartitions("lang", "entry_id")
+    write_csv(by_language, f"{target}/csv", partition_by="lang")
+    return saved
+
+
 def publish_flashcards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flashcards: word on the front, definition on the back, and the forms the capture rules pick.
 
-    Written as one CSV file with one header per language (slots as JSON
-    text). One file per language needs one writer per language; every other
-    step runs inside the entry rows, with no shuffle.
+    Also written as one CSV file per language, for import into a flashcard app.
     """
-    target = out or fresh_dir(spark, "flashcards")
     rules = load_rules(read_capture_rules(spark, root))
-    entries = read_entries(spark, root)
-    cards = entries.where(has_definition(F.col("senses"))).select(
-        "entry_id", "lang", "pos", F.col("word").alias("front"),
-        definition_text(F.col("senses")).alias("back"),
-        rule_slots(rules, F.col("lang"), F.col("pos"), F.col("forms")).alias("slots"),
-    ).where(F.col("back") != "")
-    cards.write.mode("overwrite").parquet(f"{target}/parquet")
-    saved = spark.read.parquet(f"{target}/parquet")
-    csv = saved.withColumn("slots", F.to_json("slots"))
-    (
-        csv.repartition("lang").sortWithinPartitions("entry_id")
-        .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("lang").csv(f"{target}/csv")
-    )
-    return saved
+    return write_cards(flashcards(read_entries(spark, root), rules), out or fresh_dir(spark, "flashcards"))
 
 
 PUBLISH_FLASHCARDS_SQL = """

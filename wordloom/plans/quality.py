@@ -11,7 +11,6 @@ from wordloom.functions.arrays import array_len
 from wordloom.functions.text import normalized
 from wordloom.operators import quality as ops
 from wordloom.operators.columns import basic_info
-from wordloom.operators.forms import word_forms
 from wordloom.session import fresh_dir
 from wordloom.sources.exports import write_jdbc
 from wordloom.sources.tables import read_entries
@@ -25,8 +24,7 @@ def _jdbc_target(spark: SparkSession, url: str | None):
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Word-form keys the ``word_forms`` table would reject: NULL parts and repeats."""
-    forms = word_forms(read_entries(spark, root), fields=("form",), keep=("entry_id", "word", "pos"))
-    return ops.key_violations(forms)
+    return ops.rejected_keys(read_entries(spark, root))
 
 
 CONSTRAINT_VIOLATIONS_SQL = """
@@ -41,26 +39,10 @@ SELECT entry_id, word, pos, form,
 FROM g WHERE entry_id IS NULL OR word IS NULL OR pos IS NULL OR form IS NULL OR n_rows > 1
 """
 
-DB_FORM_COLUMNS = (
-    "entry_id", "word", "pos", "form", "head_nr", "ipa", "roman", "source", "tags",
-    "date_added", "date_edited",
-)
-
-
 # Audit time written when the caller gives none; pass the time the load stands for.
 DEFAULT_AS_OF = datetime.datetime(2027, 1, 1)
 
 
-def conform_word_forms(forms: DataFrame, as_of: datetime.datetime) -> DataFrame:
-    """Shape word forms to the ``word_forms`` table: numbers as text, audit dates set."""
-    stamp = F.lit(as_of).cast("timestamp_ntz")
-    return forms.select(
-        "entry_id", "word", "pos", "form", F.col("head_nr").cast("string").alias("head_nr"),
-        "ipa", "roman", "source", "tags",
-        stamp.alias("date_added"), stamp.alias("date_edited"),
-    )
-
-
 def load_word_forms_db(spark: SparkSession, root: str, as_of: datetime.datetime = DEFAULT_AS_OF,
                        url: str | None = None, properties: dict | None = None,
                        out: str | None = None) -> DataFrame:
@@ -72,15 +54,12 @@ def load_word_forms_db(spark: SparkSession, root: str, as_of: datetime.datetime
     (argument or ``spark.wordloom.jdbc.url``). Returns the accepted rows.
     """
     target = out or fresh_dir(spark, "word_forms_db")
-    entries = read_entries(spark, root).where(F.size("forms") > 0)
-    fields = ("form", "tags", "ipa", "roman", "source", "head_nr")
-    forms = ops.key_counts(word_forms(entries, fields=fields, keep=("entry_id", "word", "pos")))
-    null_part = F.col("entry_id").isNull() | F.col("word").isNull() | F.col("pos").isNull() | F.col("form").isNull()
-    reason = F.when(null_part, "null_key").when(F.col("n_rows") > 1, "duplicate_key")
-    checked = forms.withColumn("reason", reason)
+    checked = ops.checked_word_forms(read_entries(spark, root))
     checked.write.mode("overwrite").partitionBy("reason").parquet(f"{target}/checked")
-    saved = spark.read.parquet(f"{target}/checked")
-    accepted = conform_word_forms(saved.where(F.col("reason").isNull()), as_of)
+    stamp = F.lit(as_of).cast("timestamp_ntz")
+    accepted = spark.read.schema(checked.schema).parquet(f"{target}/checked").where("reason is null").drop("reason").withColumns(
+        {"date_added": stamp, "date_edited": stamp}
+    )
     jdbc = _jdbc_target(spark, url)
     if jdbc:
         write_jdbc(accepted, jdbc, "word_forms", properties or {}, mode="append")
