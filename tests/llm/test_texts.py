@@ -102,6 +102,8 @@ def test_languages(spark, documents):
     mixed = (made_up_language(kinds["aa"], 1, 20) + " " + made_up_language(kinds["bb"], 2, 20)).split()
     labels = model.marginals(model.potentials(mixed), np.array([40])).argmax(axis=1)
     assert (labels == np.repeat([0, 1], 20)).mean() >= 0.9
+    signs = spark.createDataFrame([(1, "½ ² Ⅷ 7 _"), (2, "½ a")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in languages.identify(signs, model).orderBy("doc_id").collect()] == [True, False]
     odd = languages.identify(documents, model)
     assert odd.count() == documents.count() and odd.where("score < 0 or score > 1 or isnan(score)").count() == 0
     assert {r.lang_pred for r in odd.where("doc_id in (0, 1, 2, 3)").collect()} == {"und"}

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wordloom.llm.shingles import mix, seeds
 from wordloom.sources.tables import read_table
@@ -31,7 +32,7 @@ LEXICON_COUNT = 5
 _WEIGHTS = 1 << 17
 _LENGTH, _EPOCHS, _RATE = 64, 3, 0.3
 # Characters of the texts that are labelled at once.
-_BATCH_CHARS = 1 << 22
+_BATCH_CHARS = 1 << 20
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -174,8 +175,8 @@ def fit_on(labelled: DataFrame) -> LanguageModel:
     return fit([r[1] for r in rows], [r[2] for r in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, known`` of every whole text.
+def add_languages(docs: DataFrame, model: LanguageModel, column: str) -> DataFrame:
+    """``docs`` with ``column``, a struct of ``lang_pred, score, known`` for every whole ``text``.
 
     ``score`` is the mean probability of ``lang_pred`` over the words, and ``known``
     that of each word's own likeliest language, high also for texts in several. A text that is
@@ -187,7 +188,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def label(texts: list[str]) -> tuple[list[str], list[float], list[float]]:
         model = shared.value
         numbers = _Numbers()
-        words = [np.fromiter(map(numbers.__getitem__, _WORD.findall(t.lower())), np.int64) for t in texts]
+        # Other signs that count as part of a word, such as fractions, don't make a text on their own.
+        words = [np.fromiter(map(numbers.__getitem__, _WORD.findall(t.lower()) if any(map(str.isalpha, t)) else ()), np.int64) for t in texts]
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         names, scores, known = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
         some = np.flatnonzero(lengths)
@@ -213,12 +215,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     scores += found[1]
                     known += found[2]
                     waiting, chars = [], 0
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                                              pa.array(known, pa.float64())], ["doc_id", "lang_pred", "score", "known"])
+            found = pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(known, pa.float64())], ["lang_pred", "score", "known"]
+            )
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, column])
+
+    found = T.StructType().add("lang_pred", "string").add("score", "double").add("known", "double")
+    return docs.mapInArrow(predict, T.StructType([*docs.schema.fields, T.StructField(column, found)]))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double, known double"
-    )
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, lang_pred, score, known`` of every whole text; see :func:`add_languages`."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return add_languages(texts, model, "found").select("doc_id", "found.*")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

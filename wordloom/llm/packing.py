@@ -28,8 +28,9 @@ from wordloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 LOT_PIECES = 50_000
-# Words whose ids a Python worker remembers: bounds its memory, results don't depend on it.
-REMEMBERED_WORDS = 1 << 19
+# Words whose ids a Python worker remembers, and their greatest length in bytes: both bound its
+# memory, and results don't depend on them.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 1 << 18, 48
 # Below the first combining mark, text has one Unicode form and its letters are lower-cased one by one.
 _FIRST_MARK = "\u0300"
 
@@ -83,6 +84,8 @@ class WordIds(dict):
         ids = self._earlier.get(chunk)
         if ids is None:
             ids = self._ids(chunk)
+            if len(chunk) > REMEMBERED_BYTES:
+                return ids
         if len(self) >= REMEMBERED_WORDS // 2:
             self._earlier = dict(self)
             self.clear()
