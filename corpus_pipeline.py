@@ -23,9 +23,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Texts without letters go, and texts that are hardly in any of the languages.
     """
-    found = languages.identify(docs, languages.fit_on(docs))
-    rejected = (F.col("lang_pred") == languages.UNKNOWN) | (F.col("known") < MIN_LANGUAGE_SCORE)
-    return _without(docs, found.where(rejected))
+    language = "language"
+    while language in docs.columns:
+        language += "_"
+    found = languages.add_languages(docs, languages.fit_on(docs), language)
+    kept = (F.col(language)["lang_pred"] != languages.UNKNOWN) & (F.col(language)["known"] >= MIN_LANGUAGE_SCORE)
+    return found.where(kept).drop(language)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
