@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ LEXICON_COUNT = 5
 _WEIGHTS = 1 << 17
 _LENGTH, _EPOCHS, _RATE = 64, 3, 0.3
 # Characters of the texts that are labelled at once.
-_BATCH_CHARS = 1 << 20
+_BATCH_CHARS = 1 << 21
+# Words whose scores a task remembers: bounds its memory, results don't depend on it.
+_REMEMBERED_WORDS = 1 << 17
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -175,35 +178,53 @@ def fit_on(labelled: DataFrame) -> LanguageModel:
     return fit([r[1] for r in rows], [r[2] for r in rows])
 
 
-def add_languages(docs: DataFrame, model: LanguageModel, column: str) -> DataFrame:
-    """``docs`` with ``column``, a struct of ``lang_pred, score, known`` for every whole ``text``.
+class _Labeller:
+    """Labels texts with a model, and remembers the scores of words from one call to the next."""
 
-    ``score`` is the mean probability of ``lang_pred`` over the words, and ``known``
-    that of each word's own likeliest language, high also for texts in several. A text that is
-    NULL or has no letter, and every text if the model knows no language, is ``und``
-    with ``score`` and ``known`` 0.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    def __init__(self, model: LanguageModel):
+        self._model = model
+        self._forget()
 
-    def label(texts: list[str]) -> tuple[list[str], list[float], list[float]]:
-        model = shared.value
-        numbers = _Numbers()
+    def _forget(self) -> None:
+        self._numbers, self._potentials = _Numbers(), np.empty((0, len(self._model.labels)))
+
+    def label(self, texts: list[str]) -> tuple[list[str], list[float], list[float]]:
+        """``lang_pred``, ``score`` and ``known`` of each text."""
+        if len(self._numbers) > _REMEMBERED_WORDS:
+            self._forget()
         # Other signs that count as part of a word, such as fractions, don't make a text on their own.
-        words = [np.fromiter(map(numbers.__getitem__, _WORD.findall(t.lower()) if any(map(str.isalpha, t)) else ()), np.int64) for t in texts]
+        words = [
+            np.fromiter(map(self._numbers.__getitem__, _WORD.findall(t.lower()) if any(map(str.isalpha, t)) else ()), np.int64)
+            for t in texts
+        ]
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         names, scores, known = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
         some = np.flatnonzero(lengths)
-        if len(some) and model.labels:
+        if len(some) and self._model.labels:
+            if new := list(islice(self._numbers, len(self._potentials), None)):
+                self._potentials = np.concatenate([self._potentials, self._model.potentials(new)])
             lengths = lengths[some]
-            found = model.marginals(model.potentials(list(numbers))[np.concatenate(words)], lengths)
+            found = self._model.marginals(self._potentials[np.concatenate(words)], lengths)
             starts = np.cumsum(lengths) - lengths
             mean = np.add.reduceat(found, starts) / lengths[:, None]
-            names[some] = np.array(model.labels, object)[mean.argmax(axis=1)]
+            names[some] = np.array(self._model.labels, object)[mean.argmax(axis=1)]
             scores[some] = np.clip(mean.max(axis=1), 0, 1)
             known[some] = np.clip(np.add.reduceat(found.max(axis=1), starts) / lengths, 0, 1)
         return names.tolist(), scores.tolist(), known.tolist()
 
+
+def add_languages(docs: DataFrame, model: LanguageModel, column: str) -> DataFrame:
+    """``docs`` with ``column``, a struct of ``lang_pred, score, known`` for every whole ``text``.
+
+    ``score`` is the mean probability of ``lang_pred`` over the words, and ``known``
+    that of each word's own likeliest language, high also for texts in several. A text that is
+    NULL or has no letter, and every text if the model knows no language, is ``und``
+    with ``score`` and ``known`` 0.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = _Labeller(shared.value).label
         for batch in batches:
             names, scores, known, waiting, chars = [], [], [], [], 0
             for row, text in enumerate(batch["text"], 1):
@@ -219,6 +240,8 @@ def add_languages(docs: DataFrame, model: LanguageModel, column: str) -> DataFra
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(known, pa.float64())], ["lang_pred", "score", "known"]
             )
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, column])
+            # Whatever earlier work left in this Python worker counts against the executor.
+            pa.default_memory_pool().release_unused()
 
     found = T.StructType().add("lang_pred", "string").add("score", "double").add("known", "double")
     return docs.mapInArrow(predict, T.StructType([*docs.schema.fields, T.StructField(column, found)]))
