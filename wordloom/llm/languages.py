@@ -226,6 +226,8 @@ def add_languages(docs: DataFrame, model: LanguageModel, column: str) -> DataFra
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = _Labeller(shared.value).label
         for batch in batches:
+            # What earlier work left unused in this Python worker counts against the executor.
+            pa.default_memory_pool().release_unused()
             names, scores, known, waiting, chars = [], [], [], [], 0
             for row, text in enumerate(batch["text"], 1):
                 waiting.append(text.as_py() or "")
@@ -240,8 +242,6 @@ def add_languages(docs: DataFrame, model: LanguageModel, column: str) -> DataFra
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(known, pa.float64())], ["lang_pred", "score", "known"]
             )
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, column])
-            # Whatever earlier work left in this Python worker counts against the executor.
-            pa.default_memory_pool().release_unused()
 
     found = T.StructType().add("lang_pred", "string").add("score", "double").add("known", "double")
     return docs.mapInArrow(predict, T.StructType([*docs.schema.fields, T.StructField(column, found)]))
