@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -101,6 +102,19 @@ def test_rewriting_one_language_keeps_the_others(spark, small, tmp_path):
     assert stages.read_stage(spark, out).count() == n_all
 
 
+def test_single_file_is_sorted_by_many_tasks(spark, tmp_path, monkeypatch):
+    """The task that writes the file sorts nothing, and the rows are in order."""
+    plans = []
+    write = type(spark.range(1)).write
+    monkeypatch.setattr(type(spark.range(1)), "write", property(lambda df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or write.fget(df)))
+    path = str(tmp_path / "one.json")
+    exports.write_single_file(spark.range(20_000).orderBy(F.rand(3)), path, "json", order_by=("id",))
+    assert plans and not any("Sort" in p for p in plans)
+    with open(path) as f:
+        assert [json.loads(line)["id"] for line in f] == list(range(20_000))
+
+
 def test_explode_and_flatten_edge_cases(spark):
     df = spark.createDataFrame(
         [(1, [1, 2], ["a", "b", "c"]), (2, None, [])], "id int, xs array<int>, ys array<string>"

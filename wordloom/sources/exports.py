@@ -75,16 +75,17 @@ def write_single_file(
 ) -> str:
     """Write ``df`` as exactly one file at ``path``, rows in ``order_by`` order.
 
-    A single file has a single writer, which also sorts the rows, on disk if they
-    don't fit in memory. The part file is moved to ``path`` with the Hadoop file system of
+    A single file has a single writer. The rows are sorted before, by many tasks, and kept
+    in the shared checkpoint folder, so the writer holds few rows at a time. The part file is moved to ``path`` with the Hadoop file system of
     the target, so this works on any storage Spark writes to. ``path`` must
     not exist yet; the staging folder made here is removed afterwards.
     """
     opts = dict(CSV_WRITE_OPTIONS if fmt == "csv" else JSON_OPTIONS)
     opts.update(options or {})
-    ordered = df.repartition(1)
     if order_by:
-        ordered = ordered.sortWithinPartitions(*order_by)
+        ordered = df.orderBy(*order_by).checkpoint().coalesce(1)
+    else:
+        ordered = df.repartition(1)
     if fmt == "csv":
         ordered = _change_text(ordered, *_ESCAPE)
     staging = f"{path}._staging-{uuid.uuid4().hex[:12]}"
