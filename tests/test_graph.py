@@ -10,7 +10,7 @@ from bruteforce import RELATIONS, load
 from datasets import data_dir
 
 from wordloom.operators.components import connected_components
-from wordloom.operators.relations import word_links
+from wordloom.operators.relations import pagerank, word_links
 from wordloom.plans import relations
 
 SCALES = ["sf0.001", "odd"]
@@ -117,6 +117,29 @@ def test_relation_hops(spark, scale):
     assert relations.relation_hops(spark, root, lang="no such language", word="x").count() == 0
 
 
+def test_pagerank_rounds_leave_out_nodes_that_change_nothing(spark, monkeypatch):
+    """Of 500 nodes that link to a pair of linked nodes, which links to one more, only the pair is iterated."""
+    links = [(i, 1000) for i in range(500)] + [(1000, 1001), (1001, 1000), (1001, 1002)]
+    sizes = []
+    checkpoint = type(spark.range(1)).checkpoint
+
+    def counted(df, *args):
+        out = checkpoint(df, *args)
+        if "change" in df.columns or "new_rank" in df.columns:
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", counted)
+    nodes = spark.range(1003).where("id < 500 or id >= 1000")
+    got = {r.id: r["rank"] for r in pagerank(nodes, spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert set(sizes) == {2}
+    assert abs(sum(got.values()) - 1) < 1e-9
+    base = got[0]
+    assert abs(got[1000] - (base + 0.85 * (500 * base + got[1001] / 2))) < 1e-5
+    assert abs(got[1001] - (base + 0.85 * got[1000])) < 1e-5
+    assert abs(got[1002] - (base + 0.85 * got[1001] / 2)) < 1e-5
+
+
 def test_components_of_long_chains(spark):
     """A chain of 1,000 nodes in random order is one component; repeated, self and NULL links add nothing."""
     order = np.random.default_rng(3).permutation(1000).tolist()
