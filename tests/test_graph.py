@@ -140,6 +140,14 @@ def test_pagerank_rounds_leave_out_nodes_that_change_nothing(spark, monkeypatch)
     assert abs(got[1002] - (base + 0.85 * got[1001] / 2)) < 1e-5
 
 
+def test_relation_hops_link_one_language(spark, small, monkeypatch):
+    linked = []
+    graph_edges = relations.ops.graph_edges
+    monkeypatch.setattr(relations.ops, "graph_edges", lambda entries: linked.append(entries) or graph_edges(entries))
+    relations.relation_hops(spark, small, lang="Russian", word="x")
+    assert [r.lang for r in linked[0].select("lang").distinct().collect()] == ["Russian"]
+
+
 def test_components_of_long_chains(spark):
     """A chain of 1,000 nodes in random order is one component; repeated, self and NULL links add nothing."""
     order = np.random.default_rng(3).permutation(1000).tolist()
