@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from itertools import combinations
 from math import comb
@@ -18,6 +19,7 @@ from wordloom.llm.exact_duplicates import exact_duplicates, sha256, update_state
 from wordloom.llm.near_duplicates import near_duplicates
 from wordloom.llm.near_vectors import similar_vectors
 from wordloom.llm.passages import repeated_passages, without_repeats, word_bounds
+from wordloom.session import StepTables
 
 
 def components(nodes, links):
@@ -185,6 +187,20 @@ def test_passages_with_a_changed_word(spark):
     assert sorted((r.doc_id, r.n_words, r.kept) for r in found) == [(0, 45, True), (1, 45, False), (2, 45, False)]
 
 
+def test_written_steps_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if "shuffle_" in f}
+
+    before = shuffled()
+    counted = StepTables(spark, "counted").save(spark.range(100).groupBy((F.col("id") % 7).alias("rest")).count())
+    until = time.monotonic() + 5
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
+    assert counted.count() == 7
+
+
 def test_empty_tables(spark, no_documents):
     assert exact_duplicates(no_documents).count() == near_duplicates(no_documents).count() == 0
     assert repeated_passages(no_documents).count() == 0

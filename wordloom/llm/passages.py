@@ -15,6 +15,7 @@ it doesn't matter:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ RUN_WORDS = MARK_WORDS + MARKS - 1
 CHANGED_WORDS = 4
 # A repeated passage is reported from this many words on; less is a common phrase or a notice.
 PASSAGE_WORDS = 25
+# Runs are joined with their copies in so many parts, one after another: bounds the disk for shuffling them.
+PARTS = 3
 
 
 def word_bounds(text: str) -> np.ndarray:
@@ -99,7 +102,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     marked = steps.save(texts.mapInArrow(_mark, "doc_id long, place int, mark long"))
     # Written, so that the joins below can split the rows of a very common passage.
     shared = steps.save(marked.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"))
-    places = marked.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    places = steps.save(marked.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    steps.drop_older()
     runs = steps.save(texts.join(places, "doc_id").mapInArrow(_runs, "doc_id long, word int, start int, end int, run long"))
     steps.drop_older()
     place = F.struct("doc_id", "word")
@@ -108,9 +112,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ).where("n > 1").drop("n"))
     kept = place == F.col("first")
     copy = F.when(kept, F.col("last")).otherwise(F.col("first"))
-    found = runs.join(repeated, "run").select(
-        "doc_id", "word", "start", "end", kept.alias("kept"), copy["doc_id"].alias("copy_id"), copy["word"].alias("copy_word")
-    )
+    parts = [
+        steps.save(runs.join(repeated, "run").where(F.pmod("run", F.lit(PARTS)) == part).select(
+            "doc_id", "word", "start", "end", kept.alias("kept"), copy["doc_id"].alias("copy_id"), copy["word"].alias("copy_word")
+        )) for part in range(PARTS)
+    ]
+    steps.drop_older(PARTS)
+    found = reduce(DataFrame.unionByName, parts)
     order = Window.partitionBy("doc_id", "kept").orderBy("word")
     step, copy_step = (F.col(c) - F.lag(c).over(order) for c in ("word", "copy_word"))
     longest = RUN_WORDS + CHANGED_WORDS
