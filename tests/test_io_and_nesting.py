@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pytest
 from builders import GOLDEN, entries_df
@@ -234,3 +235,12 @@ def test_rebuilt_language_without_rows_is_emptied(spark, tmp_path):
 def test_line_status(spark, line, status):
     lines = spark.createDataFrame([("f", 1, line)], "file_name string, line_no long, line string")
     assert parse_lines(lines).first()["status"] == status
+
+
+def test_longest_arrays_are_exploded_last(spark):
+    df = spark.sql("select array(named_struct('x', 1, 'y', array(2, 3)), named_struct('x', 4, 'y', null)) a, array(5, 6) b, 7 c")
+    found = nested.explode_all(df, last=["a"])
+    steps = re.findall(r"Generate explode\((\w+)#", found._jdf.queryExecution().analyzed().toString())
+    assert steps == ["a_y", "a", "b"]
+    assert found.columns == ["a_x", "a_y", "b", "c"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, nested.explode_all(df).collect()), key=str)

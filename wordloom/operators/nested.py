@@ -89,28 +89,35 @@ def array_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
 
 
-def explode_all(df: DataFrame, sep: str = "_", level: int = -1) -> DataFrame:
+def explode_all(df: DataFrame, sep: str = "_", level: int = -1, last: Sequence[str] = ()) -> DataFrame:
     """Repeat :func:`explode_columns` over all array columns until none remain.
 
     Structs met on the way are flattened (top-level structs too); ``level``
     caps the rounds (-1: until no arrays remain). Output rows are the product
     of sibling array lengths, so pick columns first when only some matter.
+    Columns in ``last`` are exploded after all others. The rows are the same, but
+    fewer pass through the other steps if these arrays are the longest.
     """
+    def is_last(name: str) -> bool:
+        return any(name == c or name.startswith(f"{c}{sep}") for c in last)
+
     out = df
-    rounds = 0
-    while True:
-        structs = [f.name for f in out.schema.fields if isinstance(f.dataType, T.StructType)]
-        if structs:
-            cols = []
-            for f in out.schema.fields:
-                if f.name in structs:
-                    cols += [F.col(f"`{f.name}`")[s.name].alias(f"{f.name}{sep}{s.name}") for s in f.dataType.fields]
-                else:
-                    cols.append(F.col(f"`{f.name}`"))
-            out = out.select(*cols)
-            continue
-        arrays = array_columns(out)
-        if not arrays or (0 <= level <= rounds):
-            return out
-        out = explode_columns(out, arrays, sep)
-        rounds += 1
+    for turn in (False, True):
+        rounds = 0
+        while True:
+            structs = [f.name for f in out.schema.fields if isinstance(f.dataType, T.StructType)]
+            if structs:
+                cols = []
+                for f in out.schema.fields:
+                    if f.name in structs:
+                        cols += [F.col(f"`{f.name}`")[s.name].alias(f"{f.name}{sep}{s.name}") for s in f.dataType.fields]
+                    else:
+                        cols.append(F.col(f"`{f.name}`"))
+                out = out.select(*cols)
+                continue
+            arrays = [c for c in array_columns(out) if is_last(c) == turn]
+            if not arrays or (0 <= level <= rounds):
+                break
+            out = explode_columns(out, arrays, sep)
+            rounds += 1
+    return out

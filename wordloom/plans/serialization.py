@@ -46,7 +46,8 @@ def flatten_entry_structs(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_all_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Every array column exploded at every depth until none remain, structs flattened on the way."""
-    return explode_all(read_entries(spark, root))
+    # Inflection tables are the longest arrays by far.
+    return explode_all(read_entries(spark, root), last=["forms"])
 
 
 def export_entries_jsonl(spark: SparkSession, root: str, lang: str = "Russian",
