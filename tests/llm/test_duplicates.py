@@ -8,6 +8,7 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
@@ -201,6 +202,16 @@ def test_written_steps_leave_no_shuffle_files(spark):
     assert counted.count() == 7
 
 
+def test_written_steps_hand_little_to_python_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    found = [r["size"] for r in StepTables(spark, "sizes").save(texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 10_000_000
+
+
 def test_empty_tables(spark, no_documents):
     assert exact_duplicates(no_documents).count() == near_duplicates(no_documents).count() == 0
     assert repeated_passages(no_documents).count() == 0

@@ -39,6 +39,9 @@ def update_state(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     # Many small stores: files are not to be allocated in advance.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # They share this much native memory on an executor, also while they wait to be unloaded.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "100")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     entries = session.readStream.schema(ARRIVAL).parquet(arrivals).groupBy("digest").agg(
         F.max(F.struct("doc_id", "file")).alias("newest"), F.count(F.lit(1)).alias("group_size")
